@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealrank.functions.text import fuzzy_key, registry_key, strip
-from dealrank.operators.similarity_join import similarity_join_90
+from dealrank.operators.similarity_join import approx_similarity_join, similarity_join_90
 
 
 def one_row(*frames: DataFrame) -> DataFrame:
@@ -212,6 +212,25 @@ def fuzzy_best_match(dated_deals: DataFrame, master: DataFrame) -> DataFrame:
     return best_matches(pairs, company_keys(master))
 
 
+def approx_fuzzy_match(dated_deals: DataFrame, master: DataFrame, cutoff: float = 90.0) -> DataFrame:
+    """Best match per target from the cheaper probe blocking; may miss a small share of matches.
+
+    With ``cutoff`` below 90 the full weighted ratio, partial scorers
+    included, decides the score.
+    """
+    targets = deal_targets(dated_deals).where(F.col("target_key") != "")
+    keys = company_keys(master)
+    pairs = approx_similarity_join(
+        targets.select(F.col("target_key").alias("k")).distinct(),
+        keys.select(F.col("company_key").alias("k")),
+        cutoff,
+    )
+    named = targets.join(pairs, targets.target_key == pairs.lkey).select(
+        "target_company", F.col("rkey").alias("company_key"), "score"
+    )
+    return best_matches(named, keys)
+
+
 def company_deals(dated_deals: DataFrame, matches: DataFrame) -> DataFrame:
     """Each dated deal whose target has an unambiguous best match, with the matched company."""
     unique = matches.where(~F.col("ambiguous")).select("target_company", "orgnr", "company_name", "score")

@@ -39,12 +39,14 @@ splits.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealrank.functions.similarity import score_pairs_udf
-from dealrank.session import ship_package
+from dealrank.session import output_path, ship_package
+from dealrank.sources.tables import write_and_reload
 
 _BUCKET_BASE = 1.25
 _LOG_BASE = math.log(_BUCKET_BASE)
@@ -85,8 +87,8 @@ _MAX_LOSS_TOKEN = (
 
 
 def _key_stats(keys: DataFrame) -> DataFrame:
-    """keys(k) -> k plus lengths, tokens, element occurrences and prefix bounds."""
-    s = keys.select("k").withColumns({c: F.expr(e) for c, e in _STATS.items()})
+    """keys(side, k) -> side, k plus lengths, tokens, element occurrences and prefix bounds."""
+    s = keys.select("side", "k").withColumns({c: F.expr(e) for c, e in _STATS.items()})
     s = s.withColumn("grams", F.expr(_GRAMS))
     s = s.withColumn("dgrams", F.expr(_GRAMS.replace("toks", "dtoks")))
     s = s.withColumn("nd", F.expr("length(array_join(dtoks, ' '))"))
@@ -112,28 +114,30 @@ def _frequencies(elements: DataFrame) -> DataFrame:
 
 def _elements(stats: DataFrame) -> DataFrame:
     """One row per key and element: bigram occurrences, character occurrences, distinct tokens."""
-    grams = stats.select("k", F.lit("g").alias("type"), F.explode("gocc").alias("x")).select(
-        "k", "type", "x.e", "x.o"
+    grams = stats.select("side", "k", F.lit("g").alias("type"), F.explode("gocc").alias("x")).select(
+        "side", "k", "type", "x.e", "x.o"
     )
-    chars = stats.select("k", F.lit("c").alias("type"), F.explode("cocc").alias("x")).select(
-        "k", "type", "x.e", "x.o"
+    chars = stats.select("side", "k", F.lit("c").alias("type"), F.explode("cocc").alias("x")).select(
+        "side", "k", "type", "x.e", "x.o"
+    )
+    toks = stats.select(
+        "side", "k", F.lit("t").alias("type"), F.explode("dtoks").alias("e"), F.lit(1).alias("o")
     )
-    toks = stats.select("k", F.lit("t").alias("type"), F.explode("dtoks").alias("e"), F.lit(1).alias("o"))
     return grams.unionByName(chars).unionByName(toks)
 
 
 def _ranked(elements: DataFrame, freq: DataFrame) -> DataFrame:
     """Per key and element type: elements sorted rarest first (freq, element, occurrence)."""
     joined = elements.join(freq, ["type", "e", "o"])
-    return joined.groupBy("k", "type").agg(
+    return joined.groupBy("side", "k", "type").agg(
         F.array_sort(F.collect_list(F.struct("freq", "e", "o"))).alias("ranked")
     )
 
 
 def _signatures(stats: DataFrame, ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(probes, index): rows (k, sig, bucket) for one side."""
-    by_type = ranked.groupBy("k").pivot("type", ["g", "c", "t"]).agg(F.first("ranked"))
-    s = stats.select("k", "n", "nd", "wb", "tau_bg", "tau_ch").join(by_type, "k")
+    """(probes, index): rows (side, k, sig, bucket)."""
+    by_type = ranked.groupBy("side", "k").pivot("type", ["g", "c", "t"]).agg(F.first("ranked"))
+    s = stats.select("side", "k", "n", "nd", "wb", "tau_bg", "tau_ch").join(by_type, ["side", "k"])
     s = s.withColumn("g", F.coalesce("g", F.expr("slice(c, 1, 0)")))
     n = F.col("n")
     own = _bucket(n)
@@ -152,44 +156,61 @@ def _signatures(stats: DataFrame, ranked: DataFrame) -> tuple[DataFrame, DataFra
     rarest_kind = F.when(F.size("g") > 0, F.lit("pg")).otherwise(F.lit("pc"))
 
     probes = (
-        s.select("k", F.when(~degenerate, bg_prefix).alias("p"), F.lit("bg").alias("kind"), near.alias("b"))
-        .unionByName(s.select("k", F.when(degenerate, ch_prefix).alias("p"), F.lit("ch").alias("kind"), near.alias("b")))
-        .unionByName(s.select("k", tk_prefix.alias("p"), F.lit("tk").alias("kind"), near.alias("b")))
-        .unionByName(s.select("k", rarest.alias("p"), rarest_kind.alias("kind"), wider.alias("b")))
+        s.select("side", "k", F.when(~degenerate, bg_prefix).alias("p"), F.lit("bg").alias("kind"), near.alias("b"))
+        .unionByName(s.select("side", "k", F.when(degenerate, ch_prefix).alias("p"), F.lit("ch").alias("kind"), near.alias("b")))
+        .unionByName(s.select("side", "k", tk_prefix.alias("p"), F.lit("tk").alias("kind"), near.alias("b")))
+        .unionByName(s.select("side", "k", rarest.alias("p"), rarest_kind.alias("kind"), wider.alias("b")))
     )
     probes = (
         probes.where(F.col("p").isNotNull())
-        .select("k", "kind", F.explode("p").alias("x"), "b")
-        .select("k", F.concat_ws("\u0001", "kind", "x.e", F.col("x.o").cast("string")).alias("sig"), F.explode("b").alias("bucket"))
+        .select("side", "k", "kind", F.explode("p").alias("x"), "b")
+        .select("side", "k", F.concat_ws("\u0001", "kind", "x.e", F.col("x.o").cast("string")).alias("sig"), F.explode("b").alias("bucket"))
     )
     s = s.withColumn("own", own)
     index = (
-        s.select("k", F.when(~degenerate, bg_prefix).alias("p"), F.lit("bg").alias("kind"), "own")
-        .unionByName(s.select("k", ch_prefix.alias("p"), F.lit("ch").alias("kind"), "own"))
-        .unionByName(s.select("k", F.col("t").alias("p"), F.lit("tk").alias("kind"), "own"))
-        .unionByName(s.select("k", F.col("g").alias("p"), F.lit("pg").alias("kind"), "own"))
-        .unionByName(s.select("k", F.col("c").alias("p"), F.lit("pc").alias("kind"), "own"))
+        s.select("side", "k", F.when(~degenerate, bg_prefix).alias("p"), F.lit("bg").alias("kind"), "own")
+        .unionByName(s.select("side", "k", ch_prefix.alias("p"), F.lit("ch").alias("kind"), "own"))
+        .unionByName(s.select("side", "k", F.col("t").alias("p"), F.lit("tk").alias("kind"), "own"))
+        .unionByName(s.select("side", "k", F.col("g").alias("p"), F.lit("pg").alias("kind"), "own"))
+        .unionByName(s.select("side", "k", F.col("c").alias("p"), F.lit("pc").alias("kind"), "own"))
     )
     index = (
         index.where(F.col("p").isNotNull())
-        .select("k", "kind", F.explode("p").alias("x"), F.col("own").alias("bucket"))
-        .select("k", F.concat_ws("\u0001", "kind", "x.e", F.col("x.o").cast("string")).alias("sig"), "bucket")
+        .select("side", "k", "kind", F.explode("p").alias("x"), F.col("own").alias("bucket"))
+        .select("side", "k", F.concat_ws("\u0001", "kind", "x.e", F.col("x.o").cast("string")).alias("sig"), "bucket")
     )
     return probes, index
 
 
+def _stage(df: DataFrame, run: str, name: str) -> DataFrame:
+    """Write an intermediate table below the work folder and continue from the written files.
+
+    The key statistics and signatures are built from many array
+    expressions; reading them back keeps each later plan small (so the
+    optimizer stays fast) and computes every intermediate exactly once.
+    """
+    return write_and_reload(df, output_path(df.sparkSession, "similarity_join", run, name))
+
+
 def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """Distinct (lkey, rkey) pairs that may reach 90: the union of all signature paths.
 
     ``left`` and ``right`` each have one column ``k`` of distinct, non-empty fuzzy keys.
+    The intermediate tables are written once per call (see ``_stage``).
     """
-    ls, rs = _key_stats(left), _key_stats(right)
-    el, er = _elements(ls), _elements(rs)
-    freq = _frequencies(el.unionByName(er))
-    lp, li = _signatures(ls, _ranked(el, freq))
-    rp, ri = _signatures(rs, _ranked(er, freq))
-    lp, li = lp.withColumnRenamed("k", "lkey"), li.withColumnRenamed("k", "lkey")
-    rp, ri = rp.withColumnRenamed("k", "rkey"), ri.withColumnRenamed("k", "rkey")
+    run = uuid.uuid4().hex
+    keys = left.select(F.lit(0).alias("side"), "k").unionByName(right.select(F.lit(1).alias("side"), "k"))
+    stats = _stage(_key_stats(keys), run, "stats")
+    elements = _elements(stats)
+    freq = _stage(_frequencies(elements), run, "frequencies")
+    probes, index = _signatures(stats, _ranked(elements, freq))
+    probes, index = _stage(probes, run, "probes"), _stage(index, run, "index")
+
+    def side(df: DataFrame, n: int, name: str) -> DataFrame:
+        return df.where(F.col("side") == n).select(F.col("k").alias(name), "sig", "bucket")
+
+    lp, li = side(probes, 0, "lkey"), side(index, 0, "lkey")
+    rp, ri = side(probes, 1, "rkey"), side(index, 1, "rkey")
     # bg prefixes are symmetric: probing one direction finds every pair.
     forward = lp.join(ri, ["sig", "bucket"]).select("lkey", "rkey")
     backward = rp.where(~F.col("sig").startswith("bg\u0001")).join(li, ["sig", "bucket"]).select("lkey", "rkey")
@@ -214,3 +235,60 @@ def similarity_join_90(left: DataFrame, right: DataFrame) -> DataFrame:
     pairs = candidate_pairs(left, right).where(_length_feasible(F.col("lkey"), F.col("rkey")))
     scored = pairs.withColumn("s", score_pairs_udf(90.0)(F.col("lkey"), F.col("rkey")))
     return scored.where(F.col("s.score").isNotNull()).select("lkey", "rkey", "s.score", "s.rule")
+
+
+def probe_pairs(left: DataFrame, right: DataFrame, n_bigrams: int = 2) -> DataFrame:
+    """Candidate (lkey, rkey) pairs for the approximate joins: a cheaper, lossy blocking.
+
+    Each key probes with its rarest token and its ``n_bigrams`` rarest
+    bigrams (rarity counted over both sides), restricted to partner lengths
+    within a factor 8; the other side is indexed by all its tokens and
+    bigrams.  Pairs that share none of those elements are missed, so the
+    result may lack a small share of the pairs ``candidate_pairs`` finds.
+    """
+    def elements(keys: DataFrame, name: str) -> DataFrame:
+        s = keys.select(F.col("k").alias(name)).withColumn("_n", F.length(name))
+        toks = F.expr(f"array_distinct(filter(split({name}, ' '), t -> t != ''))")
+        grams = F.expr(
+            f"array_distinct(filter(transform(sequence(1, greatest(length({name}) - 1, 1)), "
+            f"i -> substr({name}, i, 2)), g -> length(g) = 2 and not g like '% %'))"
+        )
+        t = s.select(name, "_n", F.explode(toks).alias("e")).withColumn("type", F.lit("t"))
+        g = s.select(name, "_n", F.explode(grams).alias("e")).withColumn("type", F.lit("g"))
+        return t.unionByName(g)
+
+    el, er = elements(left, "lkey"), elements(right, "rkey")
+    freq = (
+        el.select("type", "e").unionByName(er.select("type", "e")).groupBy("type", "e").agg(F.count(F.lit(1)).alias("f"))
+    )
+
+    def probes(el_: DataFrame, name: str) -> DataFrame:
+        ranked = el_.join(freq, ["type", "e"]).groupBy(name, "_n", "type").agg(
+            F.array_sort(F.collect_list(F.struct("f", "e"))).alias("r")
+        )
+        take = F.when(F.col("type") == "t", F.slice("r", 1, 1)).otherwise(F.slice("r", 1, n_bigrams))
+        rng = _bucket_range(F.floor(F.col("_n") / 8), F.col("_n") * 8)
+        return ranked.select(name, "type", F.explode(take).alias("x"), F.explode(rng).alias("bucket")).select(
+            name, "type", F.col("x.e").alias("e"), "bucket"
+        )
+
+    def index(el_: DataFrame, name: str) -> DataFrame:
+        return el_.select(name, "type", "e", _bucket(F.col("_n")).alias("bucket"))
+
+    fwd = probes(el, "lkey").join(index(er, "rkey"), ["type", "e", "bucket"]).select("lkey", "rkey")
+    bwd = probes(er, "rkey").join(index(el, "lkey"), ["type", "e", "bucket"]).select("lkey", "rkey")
+    equal = left.select(F.col("k").alias("lkey")).join(right.select(F.col("k").alias("rkey")), F.col("lkey") == F.col("rkey"))
+    return fwd.unionByName(bwd).unionByName(equal).distinct()
+
+
+def approx_similarity_join(left: DataFrame, right: DataFrame, cutoff: float = 90.0) -> DataFrame:
+    """(lkey, rkey, score, rule) for the pairs of ``probe_pairs`` that score at least ``cutoff``.
+
+    Every returned score is the true score of its pair; pairs outside the
+    probe blocking are missed.  Below 90 the full weighted ratio (with the
+    partial scorers) is used.
+    """
+    ship_package(left.sparkSession)
+    pairs = probe_pairs(left, right).where(_length_feasible(F.col("lkey"), F.col("rkey")))
+    scored = pairs.withColumn("s", score_pairs_udf(cutoff)(F.col("lkey"), F.col("rkey")))
+    return scored.where(F.col("s.score").isNotNull()).select("lkey", "rkey", "s.score", "s.rule")

@@ -143,6 +143,15 @@ def balanced_boosted_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_leads(training_table(spark, data_dir), models.BALANCED_BOOSTED, "balanced_boosted")
 
 
+def raw_to_forest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain from the raw tables: write the training table, fit the forest, write 500 leads."""
+    from dealrank.plans.preparation import build_training_set
+
+    written = build_training_set(spark, data_dir)
+    table = training.load_training_table(written, label="label")
+    return rank_leads(table, models.FOREST, "raw_forest")
+
+
 def _test_scores(spark: SparkSession, data_dir: str, settings: models.TreeSettings) -> DataFrame:
     _, test, fitted = _fitted(training_table(spark, data_dir), settings)
     return models.test_scores(fitted, test)

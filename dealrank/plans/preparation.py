@@ -138,6 +138,19 @@ def fuzzy_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.fuzzy_best_match(dated_deals(spark, data_dir), master(spark, data_dir))
 
 
+def approx_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """fuzzy_best_match through a cheaper, lossy blocking, for very large name sets."""
+    return matching.approx_fuzzy_match(dated_deals(spark, data_dir), master(spark, data_dir))
+
+
+ANY_CUTOFF = 80.0
+
+
+def fuzzy_best_match_any_cutoff(spark: SparkSession, data_dir: str, cutoff: float = ANY_CUTOFF) -> DataFrame:
+    """Best company per target at a lower similarity cutoff (default 80), partial scorers included."""
+    return matching.approx_fuzzy_match(dated_deals(spark, data_dir), master(spark, data_dir), cutoff)
+
+
 def _matched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     deals = dated_deals(spark, data_dir)
     best = matching.fuzzy_best_match(deals, master(spark, data_dir))
@@ -266,6 +279,11 @@ def training_set(companies: DataFrame, deals: DataFrame, board: DataFrame, event
     return p.select(*TRAINING_COLUMNS)
 
 
+def training_set_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table over the raw tables of ``data_dir``, lazily (nothing is written)."""
+    return training_set(read_table(spark, data_dir, COMPANIES), dated_deals(spark, data_dir), board_changes(spark, data_dir))
+
+
 def build_training_set(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Build, report on and write (replacing) the training table; returns the written table."""
     companies = read_table(spark, data_dir, COMPANIES)
