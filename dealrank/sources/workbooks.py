@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dealrank.session import ship_package
+
 # Column names of the deal exports, in the order the combined table lists them.
 KNOWN_COLUMNS = (
     "target_company",
@@ -228,6 +230,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Per selected file: one ``row`` record per data row and one ``file`` status record."""
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
