@@ -51,19 +51,18 @@ def clean_board_changes(board: DataFrame) -> DataFrame:
 
 
 def company_master(companies: DataFrame, order_col: str = "row_no") -> DataFrame:
-    """One row per non-NULL orgnr: the first source row by ``order_col``.
+    """One row per non-NULL orgnr: the first source row by ``order_col`` (unique per row).
 
-    Implemented as ``min(struct(order, ...))`` per orgnr, which aggregates
-    partially on the map side, so a repeated orgnr never gathers its rows in
-    one task before reduction.
+    The first position per orgnr is a two-column aggregate (combined map-side,
+    so a repeated orgnr is reduced before the shuffle); a semi-join on
+    (orgnr, position) then keeps those rows.  Later projections prune the
+    scan to the columns they use, which matters for the wide accounts table,
+    and the join keys spread a repeated orgnr's rows over partitions.
     """
-    others = [c for c in companies.columns if c not in ("orgnr", order_col)]
-    first = companies.where(F.col("orgnr").isNotNull()).groupBy("orgnr").agg(
-        F.min(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_first")
-    )
-    return first.select("orgnr", *[F.col(f"_first.{c}").alias(c) for c in [order_col, *others]]).select(
-        *companies.columns
-    )
+    keyed = companies.where(F.col("orgnr").isNotNull())
+    first = keyed.groupBy("orgnr").agg(F.min(order_col).alias("_first")).withColumnRenamed("orgnr", "_orgnr")
+    cond = (F.col("orgnr") == F.col("_orgnr")) & (F.col(order_col) == F.col("_first"))
+    return keyed.join(first, cond, "left_semi")
 
 
 def preview(df: DataFrame, n: int = 5, order_col: str = "row_no") -> DataFrame:
