@@ -214,10 +214,20 @@ def signed_log_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged.select("orgnr", "year", *[f"{m}_slog" for m in panel.METRICS])
 
 
-def _raw_panel(companies: DataFrame, deals: DataFrame, board: DataFrame, event_pick: str = "first") -> DataFrame:
-    """Company-years before the chosen deal, with raw metrics, lagged board counts and the deal year."""
+def _raw_panel(
+    companies: DataFrame,
+    deals: DataFrame,
+    board: DataFrame,
+    event_pick: str = "first",
+    best: DataFrame | None = None,
+) -> DataFrame:
+    """Company-years before the chosen deal, with raw metrics, lagged board counts and the deal year.
+
+    ``best`` are the best matches when already computed (``fuzzy_best_match``).
+    """
     comp = cleaning.company_master(companies)
-    best = matching.fuzzy_best_match(deals, comp)
+    if best is None:
+        best = matching.fuzzy_best_match(deals, comp)
     matched = matching.company_deals(deals, best)
     pick = matching.first_deal_per_company if event_pick == "first" else matching.earliest_deal_per_company
     events = pick(matched).select("orgnr", "deal_year")
@@ -265,13 +275,19 @@ TRAINING_COLUMNS = (
 )
 
 
-def training_set(companies: DataFrame, deals: DataFrame, board: DataFrame, event_pick: str = "first") -> DataFrame:
+def training_set(
+    companies: DataFrame,
+    deals: DataFrame,
+    board: DataFrame,
+    event_pick: str = "first",
+    best: DataFrame | None = None,
+) -> DataFrame:
     """The company-year training table: label, lagged board changes, signed logs, growth and margin.
 
     Growth and margin use the raw values; signed logs fill NULL with 0 after
     that; the window for growth is the only one and is partitioned by orgnr.
     """
-    p = _raw_panel(companies, deals, board, event_pick)
+    p = _raw_panel(companies, deals, board, event_pick, best)
     p = panel.next_year_label(p)
     p = panel.yoy_growth(p)
     p = panel.profit_margin(p)
@@ -290,11 +306,12 @@ def build_training_set(spark: SparkSession, data_dir: str, out: str | None = Non
     deals = dated_deals(spark, data_dir)
     board = board_changes(spark, data_dir)
     comp = cleaning.company_master(companies)
-    best = matching.fuzzy_best_match(deals, comp)
+    # The matches feed both the report and the table, so they are computed and written once.
+    best = write_and_reload(matching.fuzzy_best_match(deals, comp), output_path(spark, "best_matches"))
     report = matching.match_rate_report(deals, best, matching.company_deals(deals, best)).first()
     log.info("match rates: %s", report.asDict() if report else {})
     n_rows = companies.where(F.col("orgnr").isNotNull()).count()
     n_companies = comp.count()
     log.info("duplicate company rows removed: %d", n_rows - n_companies)
-    table = training_set(companies, deals, board)
+    table = training_set(companies, deals, board, best=best)
     return write_and_reload(table, out or output_path(spark, "training_set"))
