@@ -56,6 +56,11 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def drop_unnamed_columns(df: DataFrame, prefix: str = "unnamed") -> DataFrame:
+    """Remove columns whose header was blank in the source (named ``<prefix>...``)."""
+    return df.drop(*[c for c in df.columns if c.lower().startswith(prefix)])
+
+
 def require_columns(df: DataFrame, *columns: str) -> None:
     """Raise, listing the available columns, when a required column is missing."""
     missing = [c for c in columns if c not in df.columns]

@@ -78,11 +78,17 @@ def random_search(
     train: DataFrame,
     positions: tuple[int, ...] = CANDIDATE_POSITIONS,
     parallelism: int = 4,
+    candidates: list[models.TreeSettings] | None = None,
 ) -> tuple[DataFrame, models.TreeSettings]:
-    """Score every candidate on the same folds; returns the report and the winning settings."""
+    """Score every candidate on the same folds; returns the report and the winning settings.
+
+    ``candidates`` replaces the grid settings at ``positions`` when given (one per position).
+    """
     folds = stratified_folds(train, models.LABEL, N_FOLDS).select("orgnr", "year", "fold")
     train_folds = models.checkpointed(train.join(folds, ["orgnr", "year"]))
-    cands = candidate_settings(positions)
+    cands = candidates if candidates is not None else candidate_settings(positions)
+    if len(cands) != len(positions):
+        raise ValueError("give one candidate per position")
     jobs = [(d, f) for d in range(len(cands)) for f in range(N_FOLDS)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(lambda job: _fold_score(train_folds, job[1], cands[job[0]]), jobs))

@@ -41,7 +41,7 @@ def board_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.company_master(read_table(spark, data_dir, COMPANIES))
+    return cleaning.company_master(matching.drop_unnamed_columns(read_table(spark, data_dir, COMPANIES)))
 
 
 # --- cleaning -------------------------------------------------------------------------------

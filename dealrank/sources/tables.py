@@ -9,6 +9,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMPANIES = "companies"
 DEALS = "deals"
@@ -49,3 +51,30 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
 def write_small_csv(df: DataFrame, path: str) -> None:
     """Write a bounded result (a lead list) as one CSV file with a header, replacing."""
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a CSV export with a header, binding columns by header name and casting to ``schema``.
+
+    A CSV schema binds by position, so every column is read as text and then
+    selected by name; a column missing from the file is NULL.  Values that do
+    not parse as the target type become NULL instead of failing the job.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    names = {c.strip().lower(): c for c in raw.columns}
+    cols = []
+    for field in schema.fields:
+        source = names.get(field.name.lower())
+        value = F.col(f"`{source}`") if source is not None else F.lit(None)
+        cols.append(value.try_cast(field.dataType).alias(field.name))
+    return raw.select(*cols)
+
+
+def read_csv_columns(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read only the named text columns of a CSV file with a header (headers matched trimmed, lower-case)."""
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    names = {c.strip().lower(): c for c in raw.columns}
+    missing = [c for c in columns if c.lower() not in names]
+    if missing:
+        raise ValueError(f"missing column(s) {missing}; available columns: {raw.columns}")
+    return raw.select(*[F.col(f"`{names[c.lower()]}`").alias(c) for c in columns])

@@ -55,3 +55,23 @@ def test_training_set_invariants(spark, sf_mid):
     for row in table.select(*numeric).collect():
         assert all(v is not None and math.isfinite(v) for v in row)
     assert table.where(F.col("label") == 1).count() > 0
+
+
+def test_random_search_mechanics(spark):
+    from dataclasses import replace
+
+    from dealrank.operators import search
+
+    assert search.grid_size() == 486
+    assert search.settings_at(0) == {
+        "rounds": 600, "learning_rate": 0.03, "max_depth": 6, "row_sample": 0.8, "feature_sample": 0.6,
+        "weight_multiplier": 1,
+    }
+    train, _ = models.split(_planted(spark, 60))
+    # Shallow settings keep this test of the search loop fast; the grid settings are checked above.
+    small = [replace(models.BOOSTED, rounds=3, max_depth=2, learning_rate=lr) for lr in (0.1, 0.3)]
+    report, best = search.random_search(train, positions=(0, 1), parallelism=2, candidates=small)
+    rows = report.orderBy("draw").collect()
+    assert [r.draw for r in rows] == [0, 1] and sum(r.is_best for r in rows) == 1
+    assert all(len(r.fold_scores) == 3 and 0.0 <= r.mean_score <= 1.0 for r in rows)
+    assert best in small
