@@ -20,6 +20,7 @@ feature table; scoring is ``transform``; all outputs are DataFrames.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -33,7 +34,8 @@ from pyspark.sql import types as T
 from dealrank.functions.numeric import finite_or_zero
 from dealrank.operators import evaluation
 from dealrank.operators.training import FEATURES, SEED, SPLIT_YEAR, class_weights
-from dealrank.session import work_dir
+from dealrank.session import output_path
+from dealrank.sources.tables import write_and_reload
 
 log = logging.getLogger("dealrank")
 
@@ -145,9 +147,13 @@ class FittedModel:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint in the session's shared work folder, cutting the lineage before a fit."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once below the session's shared work folder and continue from the written files.
+
+    This cuts the lineage before a fit (a lost executor costs a re-read, not
+    a recomputation of the feature plan), and unlike an RDD checkpoint the
+    plan runs only once.
+    """
+    return write_and_reload(df, output_path(df.sparkSession, "checkpoints", uuid.uuid4().hex))
 
 
 def fit(train: DataFrame, s: TreeSettings, validation_share: float = 0.1) -> FittedModel:
