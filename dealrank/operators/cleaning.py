@@ -137,3 +137,23 @@ def duplicate_audit(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame
             ).withColumn("n_repeated", F.col("n_rows") - F.col("n_null_key") - F.col("n_distinct_keys"))
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Stack tables by column name, keeping duplicates; a column absent from a table is NULL there.
+
+    A column whose type differs between tables is cast to text in all of
+    them first, so the union never fails on a type conflict at run time.
+    """
+    if not frames:
+        raise ValueError("nothing to combine")
+    types: dict[str, set[str]] = {}
+    for df in frames:
+        for name, dtype in df.dtypes:
+            types.setdefault(name, set()).add(dtype)
+    conflicts = {name for name, ts in types.items() if len(ts) > 1}
+
+    def aligned(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c).cast("string").alias(c) if c in conflicts else F.col(c) for c in df.columns])
+
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [aligned(df) for df in frames])

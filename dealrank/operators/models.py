@@ -91,6 +91,8 @@ def feature_names(encoder: PipelineModel) -> list[str]:
 def _weights(train: DataFrame, weighting: str, multiplier: float = 1.0) -> tuple[float, float]:
     """(negative weight, positive weight) from the train counts (a one-row aggregate)."""
     w = class_weights(train, LABEL).first()
+    if not w["n_train"]:
+        raise ValueError("no training rows: nothing to fit (check the split year and the input table)")
     if weighting == "balanced":
         return float(w["weight_negative"] or 0.0), float(w["weight_positive"] or 0.0)
     return 1.0, float(w["scale_pos_weight"]) * multiplier

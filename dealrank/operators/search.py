@@ -77,7 +77,7 @@ def _fold_score(train_folds: DataFrame, fold: int, s: models.TreeSettings) -> fl
 def random_search(
     train: DataFrame,
     positions: tuple[int, ...] = CANDIDATE_POSITIONS,
-    parallelism: int = 4,
+    parallelism: int = 8,
     candidates: list[models.TreeSettings] | None = None,
 ) -> tuple[DataFrame, models.TreeSettings]:
     """Score every candidate on the same folds; returns the report and the winning settings.

@@ -54,3 +54,10 @@ def test_pre_event_rows_and_label(spark):
     got = {(r.orgnr, r.year): r.label for r in kept.collect()}
     assert got == {("1", 2014): 0, ("1", 2015): 0, ("1", 2016): 1, ("2", 2014): 0}
     assert kept.where(F.col("year") >= F.col("deal_year")).count() == 0
+
+
+def test_union_by_name_aligns_and_casts(spark):
+    a = spark.createDataFrame([("x", 1)], "target string, value int")
+    b = spark.createDataFrame([("y", "n/a", "extra")], "target string, value string, note string")
+    rows = sorted(tuple(r) for r in cleaning.union_by_name([a, b, a]).collect())
+    assert rows == [("x", "1", None), ("x", "1", None), ("y", "n/a", "extra")]
