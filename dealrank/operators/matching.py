@@ -89,6 +89,30 @@ def attach_registry_orgnr(deals: DataFrame, registry: DataFrame, name_col: str =
     )
 
 
+def registry_match_report(deals: DataFrame, registry: DataFrame, name_col: str = "target_company") -> DataFrame:
+    """One row: how many deals and distinct cleaned target names found a registry orgnr.
+
+    ``n_keys_shared`` counts matched names that several registry entities
+    clean to (the first registry row won for them).  One left join of the
+    deal keys to the key-unique index, then one aggregate.
+    """
+    index = registry_name_index(registry).select(F.col("name_key").alias("_key"), "n_entities")
+    keyed = deals.select(registry_key(name_col).alias("_key"))
+    joined = keyed.join(index, "_key", "left")
+    matched = F.col("n_entities").isNotNull()
+    agg = joined.agg(
+        F.count(F.lit(1)).alias("n_deals"),
+        F.count(F.when(matched, 1)).alias("n_deals_matched"),
+        F.count_distinct(F.when(F.col("_key") != "", F.col("_key"))).alias("n_keys"),
+        F.count_distinct(F.when(matched, F.col("_key"))).alias("n_keys_matched"),
+        F.count_distinct(F.when(F.col("n_entities") >= 2, F.col("_key"))).alias("n_keys_shared"),
+    )
+    return agg.select(
+        *[F.col(c).cast("long").alias(c) for c in ("n_deals", "n_deals_matched", "n_keys", "n_keys_matched", "n_keys_shared")],
+        F.coalesce(F.try_divide(F.col("n_deals_matched"), F.col("n_deals")), F.lit(0.0)).cast("double").alias("match_share"),
+    )
+
+
 # --- fuzzy keys and targets -------------------------------------------------------------------
 
 

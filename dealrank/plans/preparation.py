@@ -111,6 +111,11 @@ def attach_registry_orgnr(spark: SparkSession, data_dir: str, out: str | None =
     return write_and_reload(enriched, out or output_path(spark, "enriched_deals"))
 
 
+def registry_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of deals and of distinct cleaned target names with a registry orgnr; names shared by entities."""
+    return matching.registry_match_report(read_table(spark, data_dir, DEALS), read_table(spark, data_dir, REGISTRY))
+
+
 # --- fuzzy matching ---------------------------------------------------------------------------
 
 
