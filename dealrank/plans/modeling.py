@@ -8,9 +8,12 @@ folder.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dealrank.functions.numeric import ranking_score
@@ -193,15 +196,37 @@ def balanced_boosted_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(training_table(spark, data_dir), models.BALANCED_BOOSTED)
 
 
+def searched(spark: SparkSession, data_dir: str, table: DataFrame | None = None) -> tuple[DataFrame, models.TreeSettings]:
+    """The random-search report over the training years of ``data_dir`` and the winning settings.
+
+    The search (sixty boosted fits) is the expensive step shared by the tuned
+    report, leads and evaluation, so its report is written once below the
+    work folder under a tag of the input files and the search settings, and
+    later calls over the same input read it back.
+    """
+    table = table if table is not None else training_table(spark, data_dir)
+    files = sorted(read_table(spark, data_dir, DEAL_TRAINING).inputFiles())
+    tag = hashlib.sha1(
+        json.dumps([files, list(search.CANDIDATE_POSITIONS), search.N_FOLDS, models.SPLIT_YEAR]).encode()
+    ).hexdigest()[:16]
+    path = output_path(spark, "tuned_search", tag)
+    try:
+        report = spark.read.parquet(path)
+    except AnalysisException:
+        train, _ = models.split(table)
+        report = write_and_reload(search.random_search(train)[0], path)
+    best_draw = report.where(F.col("is_best")).select("draw").first()["draw"]
+    return report, search.candidate_settings()[best_draw]
+
+
 def tuned_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, _ = models.split(training_table(spark, data_dir))
-    return search.random_search(train)[0]
+    return searched(spark, data_dir)[0]
 
 
 def _tuned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, models.FittedModel]:
     table = training_table(spark, data_dir)
     train, test = models.split(table)
-    _, best = search.random_search(train)
+    _, best = searched(spark, data_dir, table)
     return train, test, models.fit(train, best)
 
 

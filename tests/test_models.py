@@ -75,3 +75,23 @@ def test_random_search_mechanics(spark):
     assert [r.draw for r in rows] == [0, 1] and sum(r.is_best for r in rows) == 1
     assert all(len(r.fold_scores) == 3 and 0.0 <= r.mean_score <= 1.0 for r in rows)
     assert best in small
+
+
+def test_search_result_is_written_once_and_reused(spark, sf_small, monkeypatch):
+    from dealrank.operators import search
+    from dealrank.plans import modeling
+
+    calls = []
+
+    def fake_search(train, *args, **kwargs):
+        calls.append(1)
+        report = spark.createDataFrame([(d, d == 3) for d in range(20)], "draw int, is_best boolean")
+        return report, None
+
+    monkeypatch.setattr(search, "random_search", fake_search)
+    monkeypatch.setattr(search, "CANDIDATE_POSITIONS", tuple(range(100, 120)))
+    first, best = modeling.searched(spark, sf_small)
+    again, best_again = modeling.searched(spark, sf_small)
+    assert len(calls) == 1
+    assert best == best_again == search.candidate_settings()[3]
+    assert sorted(r.draw for r in again.collect()) == list(range(20))
