@@ -24,7 +24,12 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -148,6 +153,26 @@ class FittedModel:
         return evaluation.top_k(df, "importance", top, ("feature",), ("feature", "importance"))
 
 
+def save_model(fitted: FittedModel, path: str) -> None:
+    """Save the encoder and the tree model below ``path`` (replacing); the model is written last."""
+    fitted.encoder.write().overwrite().save(f"{path}/encoder")
+    fitted.model.write().overwrite().save(f"{path}/model")
+
+
+def load_model(settings: TreeSettings, path: str) -> FittedModel:
+    """Load a model saved by ``save_model`` for ``settings``."""
+    encoder = PipelineModel.load(f"{path}/encoder")
+    kind = RandomForestClassificationModel if settings.kind == "forest" else GBTClassificationModel
+    return FittedModel(settings, encoder, kind.load(f"{path}/model"), feature_names(encoder))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write ``df`` once below the session's shared work folder and continue from the written files.
 

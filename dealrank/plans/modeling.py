@@ -114,9 +114,32 @@ def distinct_company_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- models ----------------------------------------------------------------------------------
 
 
-def _fitted(table: DataFrame, settings: models.TreeSettings) -> tuple[DataFrame, DataFrame, models.FittedModel]:
+def _input_tag(spark: SparkSession, data_dir: str, *parts) -> str:
+    """A short tag of the training table's files and the given settings, naming stored results."""
+    files = sorted(read_table(spark, data_dir, DEAL_TRAINING).inputFiles())
+    return hashlib.sha1(json.dumps([files, models.SPLIT_YEAR, *parts], default=repr).encode()).hexdigest()[:16]
+
+
+def _fitted(
+    table: DataFrame, settings: models.TreeSettings, data_dir: str | None = None
+) -> tuple[DataFrame, DataFrame, models.FittedModel]:
+    """Train/test split and the model fitted on train.
+
+    With ``data_dir`` (the folder of the training table) the fitted model is
+    saved below the work folder, tagged by the table's files and the
+    settings, and loaded from there by later jobs over the same input, so
+    the leads, scores, importances and report of one model come from one fit.
+    """
     train, test = models.split(table)
-    return train, test, models.fit(train, settings)
+    if data_dir is None:
+        return train, test, models.fit(train, settings)
+    spark = table.sparkSession
+    path = output_path(spark, "models", _input_tag(spark, data_dir, repr(settings)))
+    if models.path_exists(spark, f"{path}/model/data/_SUCCESS"):
+        return train, test, models.load_model(settings, path)
+    fitted = models.fit(train, settings)
+    models.save_model(fitted, path)
+    return train, test, fitted
 
 
 def _write_leads(lead_list: DataFrame, name: str) -> DataFrame:
@@ -127,23 +150,25 @@ def _write_leads(lead_list: DataFrame, name: str) -> DataFrame:
     return table
 
 
-def rank_leads(table: DataFrame, settings: models.TreeSettings, name: str, k: int = CAPACITY) -> DataFrame:
+def rank_leads(
+    table: DataFrame, settings: models.TreeSettings, name: str, k: int = CAPACITY, data_dir: str | None = None
+) -> DataFrame:
     """Fit on train, warn without test positives, write and return the K best test rows."""
     training.warn_if_no_test_positives(table)
-    _, test, fitted = _fitted(table, settings)
+    _, test, fitted = _fitted(table, settings, data_dir)
     return _write_leads(models.leads(fitted, test, k), name)
 
 
 def forest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rank_leads(training_table(spark, data_dir), models.FOREST, "forest")
+    return rank_leads(training_table(spark, data_dir), models.FOREST, "forest", data_dir=data_dir)
 
 
 def boosted_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rank_leads(training_table(spark, data_dir), models.BOOSTED, "boosted")
+    return rank_leads(training_table(spark, data_dir), models.BOOSTED, "boosted", data_dir=data_dir)
 
 
 def balanced_boosted_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rank_leads(training_table(spark, data_dir), models.BALANCED_BOOSTED, "balanced_boosted")
+    return rank_leads(training_table(spark, data_dir), models.BALANCED_BOOSTED, "balanced_boosted", data_dir=data_dir)
 
 
 def raw_to_forest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +181,7 @@ def raw_to_forest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_scores(spark: SparkSession, data_dir: str, settings: models.TreeSettings) -> DataFrame:
-    _, test, fitted = _fitted(training_table(spark, data_dir), settings)
+    _, test, fitted = _fitted(training_table(spark, data_dir), settings, data_dir)
     return models.test_scores(fitted, test)
 
 
@@ -169,31 +194,33 @@ def boosted_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fitted(training_table(spark, data_dir), models.FOREST)[2].importances(20)
+    return _fitted(training_table(spark, data_dir), models.FOREST, data_dir)[2].importances(20)
 
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fitted(training_table(spark, data_dir), models.BOOSTED)[2].importances(20)
+    return _fitted(training_table(spark, data_dir), models.BOOSTED, data_dir)[2].importances(20)
 
 
-def report(table: DataFrame, settings: models.TreeSettings, k: int = CAPACITY) -> DataFrame:
+def report(
+    table: DataFrame, settings: models.TreeSettings, k: int = CAPACITY, data_dir: str | None = None
+) -> DataFrame:
     """Test metrics of a model fitted on train, with a warning when test has no positives."""
     training.warn_if_no_test_positives(table)
-    train, test, fitted = _fitted(table, settings)
+    train, test, fitted = _fitted(table, settings, data_dir)
     scores = models.checkpointed(models.test_scores(fitted, test))
     return models.model_report(train, scores, k)
 
 
 def forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report(training_table(spark, data_dir), models.FOREST)
+    return report(training_table(spark, data_dir), models.FOREST, data_dir=data_dir)
 
 
 def boosted_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report(training_table(spark, data_dir), models.BOOSTED)
+    return report(training_table(spark, data_dir), models.BOOSTED, data_dir=data_dir)
 
 
 def balanced_boosted_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report(training_table(spark, data_dir), models.BALANCED_BOOSTED)
+    return report(training_table(spark, data_dir), models.BALANCED_BOOSTED, data_dir=data_dir)
 
 
 def searched(spark: SparkSession, data_dir: str, table: DataFrame | None = None) -> tuple[DataFrame, models.TreeSettings]:
@@ -205,11 +232,7 @@ def searched(spark: SparkSession, data_dir: str, table: DataFrame | None = None)
     later calls over the same input read it back.
     """
     table = table if table is not None else training_table(spark, data_dir)
-    files = sorted(read_table(spark, data_dir, DEAL_TRAINING).inputFiles())
-    tag = hashlib.sha1(
-        json.dumps([files, list(search.CANDIDATE_POSITIONS), search.N_FOLDS, models.SPLIT_YEAR]).encode()
-    ).hexdigest()[:16]
-    path = output_path(spark, "tuned_search", tag)
+    path = output_path(spark, "tuned_search", _input_tag(spark, data_dir, list(search.CANDIDATE_POSITIONS), search.N_FOLDS))
     try:
         report = spark.read.parquet(path)
     except AnalysisException:
@@ -227,7 +250,7 @@ def _tuned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, mo
     table = training_table(spark, data_dir)
     train, test = models.split(table)
     _, best = searched(spark, data_dir, table)
-    return train, test, models.fit(train, best)
+    return _fitted(table, best, data_dir)
 
 
 def tuned_leads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,3 +95,20 @@ def test_search_result_is_written_once_and_reused(spark, sf_small, monkeypatch):
     assert len(calls) == 1
     assert best == best_again == search.candidate_settings()[3]
     assert sorted(r.draw for r in again.collect()) == list(range(20))
+
+
+def test_saved_model_scores_like_the_fitted_one(spark):
+    import tempfile
+    from dataclasses import replace
+
+    table = _planted(spark, 40)
+    train, test = models.split(table)
+    settings = replace(models.FOREST, rounds=5)
+    fitted = models.fit(train, settings)
+    path = tempfile.mkdtemp(prefix="model-")
+    models.save_model(fitted, path)
+    assert models.path_exists(spark, f"{path}/model/data/_SUCCESS")
+    loaded = models.load_model(settings, path)
+    a = sorted((r.orgnr, r.year, round(r.probability, 12)) for r in models.test_scores(fitted, test).collect())
+    b = sorted((r.orgnr, r.year, round(r.probability, 12)) for r in models.test_scores(loaded, test).collect())
+    assert a == b and loaded.names == fitted.names
