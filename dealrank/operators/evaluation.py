@@ -18,6 +18,10 @@ The result is exact; the quantiles only balance the buckets.
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.param.shared import HasLabelCol, HasProbabilityCol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -283,3 +287,29 @@ def capacity_report(scored: DataFrame, label: str, score: str, k: int) -> DataFr
         F.col("recall").alias("capacity_recall"),
         F.col("captured").alias("deals_captured"),
     )
+
+
+class AveragePrecisionEvaluator(Evaluator, HasLabelCol, HasProbabilityCol):
+    """Exact average precision of a scored DataFrame, usable wherever MLlib takes an ``Evaluator``.
+
+    The score is the positive-class entry of ``probabilityCol`` when it is a
+    vector (as MLlib classifiers output), else the column itself.  A dataset
+    without positives evaluates to 0.
+    """
+
+    def __init__(self, labelCol: str = "label", probabilityCol: str = "probability"):
+        super().__init__()
+        self._setDefault(labelCol="label", probabilityCol="probability")
+        self._set(labelCol=labelCol, probabilityCol=probabilityCol)
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        label, prob = self.getLabelCol(), self.getProbabilityCol()
+        column = F.col(prob)
+        if isinstance(dataset.schema[prob].dataType, VectorUDT):
+            column = vector_to_array(prob).getItem(1)
+        scored = dataset.select(F.col(label).alias("label"), column.alias("score"))
+        value = average_precision(scored).first()["average_precision"]
+        return float(value) if value is not None else 0.0
+
+    def isLargerBetter(self) -> bool:
+        return True

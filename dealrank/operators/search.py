@@ -65,13 +65,12 @@ def candidate_settings(positions: tuple[int, ...] = CANDIDATE_POSITIONS) -> list
     return [replace(base, **settings_at(p)) for p in positions]
 
 
-def _fold_score(train_folds: DataFrame, fold: int, s: models.TreeSettings) -> float | None:
+def _fold_score(train_folds: DataFrame, fold: int, s: models.TreeSettings) -> float:
     fit_rows = train_folds.where(F.col("fold") != fold).drop("fold")
     held_out = train_folds.where(F.col("fold") == fold).drop("fold")
     fitted = models.fit(fit_rows, s)
     scored = fitted.score(held_out)
-    row = evaluation.ranking_metrics(scored, models.LABEL, "probability").first()
-    return None if row is None or row["average_precision"] is None else float(row["average_precision"])
+    return evaluation.AveragePrecisionEvaluator(labelCol=models.LABEL, probabilityCol="probability").evaluate(scored)
 
 
 def random_search(

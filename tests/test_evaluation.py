@@ -80,3 +80,14 @@ def test_top_k_tie_break_and_distinct(spark):
     distinct = [(r.rank, r.orgnr, r.year) for r in evaluation.distinct_company_leads(df, k=5).collect()]
     assert sorted(distinct) == [(1, "a", 2021), (2, "b", 2021), (3, "c", 2021)]
     assert evaluation.top_k_leads(df, k=10).count() == 4
+
+
+def test_average_precision_evaluator(spark):
+    from pyspark.ml.linalg import Vectors
+
+    rows = [(0, Vectors.dense([0.1, 0.9])), (1, Vectors.dense([0.1, 0.9])), (1, Vectors.dense([0.4, 0.6])),
+            (0, Vectors.dense([0.7, 0.3]))]
+    df = spark.createDataFrame(rows, ["label", "probability"])
+    ev = evaluation.AveragePrecisionEvaluator()
+    assert ev.isLargerBetter()
+    assert ev.evaluate(df) == pytest.approx(0.583333, abs=1e-6)
