@@ -80,3 +80,28 @@ def test_best_match_is_unique_per_target(spark, sf_mid):
 def test_odd_tables_run(spark, odd_dir):
     assert os.path.isdir(odd_dir)
     assert preparation.fuzzy_best_match(spark, odd_dir).count() >= 0
+
+
+def test_approximate_match_against_exact(spark, sf_mid):
+    exact = {r.target_company: r for r in preparation.fuzzy_best_match(spark, sf_mid).collect()}
+    approx = {r.target_company: r for r in preparation.approx_fuzzy_match(spark, sf_mid).collect()}
+    assert set(approx) <= set(exact)
+    assert len(approx) >= 0.99 * len(exact)
+    same = [t for t, r in approx.items() if (r.company_key, r.orgnr, r.ambiguous) == (
+        exact[t].company_key, exact[t].orgnr, exact[t].ambiguous)]
+    assert len(same) >= 0.99 * len(approx)
+    for r in approx.values():
+        assert r.score >= 90 and abs(weighted_ratio(matching_key(r.target_company), r.company_key)[0] - r.score) < 1e-9
+
+
+def test_lower_cutoff_scores_are_true_scores(spark, sf_small):
+    rows = preparation.fuzzy_best_match_any_cutoff(spark, sf_small, cutoff=80.0).collect()
+    for r in rows:
+        assert r.score >= 80 and abs(weighted_ratio(matching_key(r.target_company), r.company_key)[0] - r.score) < 1e-9
+
+
+def matching_key(name: str) -> str:
+    """The fuzzy key of a name, computed the way the library does, in plain Python for the check."""
+    import re
+
+    return re.sub(r"^ +| +$", "", re.sub(r"[^\w]|_", " ", name)).lower()
