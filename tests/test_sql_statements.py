@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB running that SQL over the same tables."""
+"""Each query with a SQL statement in plans/sql returns the same rows as DuckDB running it over the same tables."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def _duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_root, name, folder_name):
+def test_matches_sql_statement(spark, data_root, name, folder_name):
     folder = os.path.join(data_root, folder_name)
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         cols, expected = _duckdb_rows(folder, fh.read())
