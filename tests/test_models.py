@@ -112,3 +112,18 @@ def test_saved_model_scores_like_the_fitted_one(spark):
     a = sorted((r.orgnr, r.year, round(r.probability, 12)) for r in models.test_scores(fitted, test).collect())
     b = sorted((r.orgnr, r.year, round(r.probability, 12)) for r in models.test_scores(loaded, test).collect())
     assert a == b and loaded.names == fitted.names
+
+
+def test_stratified_folds_are_balanced_and_stable(spark, sf_mid):
+    from dealrank.plans import modeling
+
+    train, _ = models.split(modeling.training_table(spark, sf_mid))
+    folds = training.stratified_folds(train).cache()
+    sizes = {}
+    for r in folds.groupBy("deal_next_year", "fold").count().collect():
+        sizes.setdefault(r.deal_next_year, []).append(r["count"])
+    assert all(max(v) - min(v) <= 1 and len(v) == 3 for v in sizes.values() if sum(v) >= 3)
+    again = training.stratified_folds(train.repartition(7))
+    a = sorted(tuple(r) for r in folds.collect())
+    b = sorted(tuple(r) for r in again.collect())
+    assert a == b and len(a) == train.count()
