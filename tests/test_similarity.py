@@ -105,3 +105,22 @@ def matching_key(name: str) -> str:
     import re
 
     return re.sub(r"^ +| +$", "", re.sub(r"[^\w]|_", " ", name)).lower()
+
+
+def test_join_equals_brute_force_on_random_keys(spark):
+    import random
+
+    rng = random.Random(5)
+    # Random keys over a tiny alphabet, so many pairs land near the cutoff on every path.
+    def key():
+        return " ".join("".join(rng.choice("abcd") for _ in range(rng.randint(1, 6))) for _ in range(rng.randint(1, 4)))
+
+    left = sorted({key() for _ in range(150)})
+    right = sorted({key() for _ in range(200)})
+    got = {
+        (r.lkey, r.rkey, r.score)
+        for r in similarity_join_90(
+            spark.createDataFrame([(k,) for k in left], "k string"), spark.createDataFrame([(k,) for k in right], "k string")
+        ).collect()
+    }
+    assert got == _brute(left, right)
