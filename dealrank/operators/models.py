@@ -223,9 +223,10 @@ def model_report(train: DataFrame, test_scored: DataFrame, k: int = 500) -> Data
         F.count(F.lit(1)).cast("long").alias("n_train"),
         F.count(F.when(F.col(LABEL) == 1, 1)).cast("long").alias("n_train_positive"),
     )
+    both_classes = (F.col("n_positive") > 0) & (F.col("n_rows") > F.col("n_positive"))
     ranking = evaluation.ranking_metrics(test_scored, LABEL, "probability").select(
         F.col("n_rows").alias("n_test"), F.col("n_positive").alias("n_test_positive"),
-        "roc_auc", "pr_auc", "average_precision",
+        "roc_auc", F.when(both_classes, F.col("pr_auc")).alias("pr_auc"), "average_precision",
     )
     conf = evaluation._confusion_counts(test_scored, LABEL, F.col("probability") >= 0.5).select(
         *[F.col(c).cast("long").alias(c) for c in ("tn", "fp", "fn", "tp")]
