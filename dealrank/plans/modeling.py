@@ -117,7 +117,8 @@ def distinct_company_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 def _input_tag(spark: SparkSession, data_dir: str, *parts) -> str:
     """A short tag of the training table's files and the given settings, naming stored results."""
     files = sorted(read_table(spark, data_dir, DEAL_TRAINING).inputFiles())
-    return hashlib.sha1(json.dumps([files, models.SPLIT_YEAR, *parts], default=repr).encode()).hexdigest()[:16]
+    key = [files, models.SPLIT_YEAR, list(training.FEATURES), *parts]
+    return hashlib.sha1(json.dumps(key, default=repr).encode()).hexdigest()[:16]
 
 
 def _fitted(
