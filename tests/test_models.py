@@ -88,8 +88,12 @@ def test_search_result_is_written_once_and_reused(spark, sf_small, monkeypatch):
         report = spark.createDataFrame([(d, d == 3) for d in range(20)], "draw int, is_best boolean")
         return report, None
 
+    import os
+    import tempfile
+
+    store = tempfile.mkdtemp(prefix="store-")
     monkeypatch.setattr(search, "random_search", fake_search)
-    monkeypatch.setattr(search, "CANDIDATE_POSITIONS", tuple(range(100, 120)))
+    monkeypatch.setattr(modeling, "output_path", lambda _spark, *parts: os.path.join(store, *parts))
     first, best = modeling.searched(spark, sf_small)
     again, best_again = modeling.searched(spark, sf_small)
     assert len(calls) == 1
