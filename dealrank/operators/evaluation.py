@@ -8,9 +8,11 @@ positives and negatives.  A single window ordered by score would move every
 row into one task, so the running sums are built in three steps instead:
 
 1. aggregate to one row per distinct score (partial aggregation, one shuffle);
-2. cut the score range into buckets at approximate quantiles; the bucket
-   totals form a table of at most ``n_buckets`` rows whose running sums are
-   cheap, and these offsets are attached by an equi-join on the bucket id;
+2. cut the score range into buckets at approximate quantiles (the number of
+   buckets grows with the number of distinct scores, and each score finds its
+   bucket by binary search); the bucket totals form a small table whose
+   running sums are cheap, and these offsets are attached by an equi-join on
+   the bucket id;
 3. a window partitioned by bucket adds the running sum inside the bucket.
 
 The result is exact; the quantiles only balance the buckets.
@@ -18,14 +20,19 @@ The result is exact; the quantiles only balance the buckets.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param.shared import HasLabelCol, HasProbabilityCol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = None
+MIN_BUCKETS = 64
+SCORES_PER_BUCKET = 1_000_000
 
 
 def _score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
@@ -36,28 +43,34 @@ def _score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
-def _bucket_of(score: Column, bounds: list[float]) -> Column:
-    """Bucket id that grows as the score falls: the number of bounds strictly above the score."""
+def _with_bucket(counts: DataFrame, bounds: list[float]) -> DataFrame:
+    """Adds ``bucket``: the number of cut points strictly above the score, so it grows as the score falls."""
     if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b > score))
+        return counts.withColumn("bucket", F.lit(0))
+    splits = [-math.inf, *bounds, math.inf]
+    finder = Bucketizer(splits=splits, inputCol="score", outputCol="_asc", handleInvalid="keep")
+    located = finder.transform(counts.withColumn("score", F.col("score").cast("double")))
+    return located.withColumn("bucket", (F.lit(len(bounds)) - F.col("_asc")).cast("int")).drop("_asc")
 
 
-def cumulative_counts(df: DataFrame, label: str, score: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def cumulative_counts(df: DataFrame, label: str, score: str, n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Per distinct score, descending: pos, neg, and tp / fp = positives / negatives scoring >= it.
 
     Also returns ``prev_tp`` / ``prev_fp``, the running counts of the next
     higher score (0 for the highest), and ``pos_total`` / ``neg_total``.
+    ``n_buckets`` defaults to one bucket per million distinct scores, at
+    least 64.
     """
     counts = _score_counts(df, label, score)
+    if n_buckets is None:
+        n_buckets = max(MIN_BUCKETS, -(-counts.count() // SCORES_PER_BUCKET))
     bounds: list[float] = []
     if n_buckets > 1:
         probs = [i / n_buckets for i in range(1, n_buckets)]
         bounds = sorted(set(counts.approxQuantile("score", probs, 0.001)))
-    bucketed = counts.withColumn("bucket", _bucket_of(F.col("score"), bounds))
+    bucketed = _with_bucket(counts, bounds)
     totals = bucketed.groupBy("bucket").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
-    # At most n_buckets rows: a window over the whole table is cheap here.
+    # One row per bucket: a window over the whole table is cheap here.
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(F.lit(1))
     offsets = totals.select(
@@ -89,7 +102,7 @@ def _recall(tp: Column, total: Column) -> Column:
     return F.when(total > 0, tp.cast("double") / total.cast("double")).otherwise(F.lit(1.0))
 
 
-def pr_curve(df: DataFrame, label: str = "label", score: str = "score", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def pr_curve(df: DataFrame, label: str = "label", score: str = "score", n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """One row per distinct score: threshold, tp, fp, precision, recall (1 when there are no positives)."""
     c = cumulative_counts(df, label, score, n_buckets)
     return c.select(
@@ -118,7 +131,7 @@ def _area_terms(c: DataFrame) -> DataFrame:
     ).withColumn("_pt", pt)
 
 
-def ranking_metrics(df: DataFrame, label: str = "label", score: str = "score", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def ranking_metrics(df: DataFrame, label: str = "label", score: str = "score", n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """One row: n_rows, n_positive, roc_auc (ties half), pr_auc (trapezoid from (0, 1)), average_precision.
 
     AUC values are NULL when a class is absent (PR values when there are no positives).

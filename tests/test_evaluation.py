@@ -31,7 +31,7 @@ def test_worked_example(spark):
     assert evaluation.roc_auc(df).first()["roc_auc"] == pytest.approx(0.625)
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 64])
+@pytest.mark.parametrize("buckets", [None, 1, 3, 64, 500])
 def test_roc_auc_brute_force_and_reversal(spark, buckets):
     rng = random.Random(7)
     scores = [float(rng.randint(0, 20)) for _ in range(400)]
