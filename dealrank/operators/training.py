@@ -22,6 +22,8 @@ log = logging.getLogger("dealrank")
 
 SPLIT_YEAR = 2021
 SEED = 42
+MIN_FOLD_BUCKETS = 256
+ROWS_PER_FOLD_BUCKET = 1_000_000
 
 FEATURES = (
     "board_changes_last_year",
@@ -161,7 +163,11 @@ def class_weights(table: DataFrame, label: str = "deal_next_year", split_year: i
 
 
 def stratified_folds(
-    table: DataFrame, label: str = "deal_next_year", n_folds: int = 3, seed: int = SEED, n_buckets: int = 256
+    table: DataFrame,
+    label: str = "deal_next_year",
+    n_folds: int = 3,
+    seed: int = SEED,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Assign each row a fold 0..n_folds-1 so that, per label, fold sizes differ by at most one.
 
@@ -171,7 +177,10 @@ def stratified_folds(
     hash picks one of ``n_buckets`` buckets, bucket sizes give offsets (a table
     of ``2 * n_buckets`` rows), and a window partitioned by (label, bucket)
     adds the position inside the bucket.  fold = position mod n_folds.
+    ``n_buckets`` defaults to one bucket per million rows, at least 256.
     """
+    if n_buckets is None:
+        n_buckets = max(MIN_FOLD_BUCKETS, -(-table.count() // ROWS_PER_FOLD_BUCKET))
     h = F.xxhash64(F.lit(seed), F.col("orgnr"), F.col("year"))
     keyed = table.select("orgnr", "year", F.col(label).alias(label)).withColumns(
         {"_h": h, "_b": F.pmod(h, F.lit(n_buckets)).cast("int")}
