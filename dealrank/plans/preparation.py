@@ -306,17 +306,29 @@ def training_set_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_training_set(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Build, report on and write (replacing) the training table; returns the written table."""
+    """Build, report on and write (replacing) the training table; returns the written table.
+
+    The report (match rates, and company rows and company-years removed as
+    repeats of an orgnr) is logged and written as a one-row table to
+    ``reports/training_set`` below the work folder.
+    """
     companies = read_table(spark, data_dir, COMPANIES)
     deals = dated_deals(spark, data_dir)
     board = board_changes(spark, data_dir)
     comp = cleaning.company_master(companies)
     # The matches feed both the report and the table, so they are computed and written once.
     best = write_and_reload(matching.fuzzy_best_match(deals, comp), output_path(spark, "best_matches"))
-    report = matching.match_rate_report(deals, best, matching.company_deals(deals, best)).first()
-    log.info("match rates: %s", report.asDict() if report else {})
-    n_rows = companies.where(F.col("orgnr").isNotNull()).count()
-    n_companies = comp.count()
-    log.info("duplicate company rows removed: %d", n_rows - n_companies)
+    rates = matching.match_rate_report(deals, best, matching.company_deals(deals, best))
+    n_years = len({year for _, year, _, _ in panel.metric_headers(companies.columns)})
+    repeats = companies.where(F.col("orgnr").isNotNull()).agg(
+        (F.count(F.lit(1)) - F.count_distinct("orgnr")).cast("long").alias("company_rows_removed")
+    )
+    report = write_and_reload(
+        matching.one_row(rates, repeats).withColumn(
+            "company_years_removed", (F.col("company_rows_removed") * n_years).cast("long")
+        ),
+        output_path(spark, "reports", "training_set"),
+    ).first()
+    log.info("training set report: %s", report.asDict() if report else {})
     table = training_set(companies, deals, board, best=best)
     return write_and_reload(table, out or output_path(spark, "training_set"))
