@@ -62,6 +62,34 @@ DECODED_SCHEMA = T.StructType(
 )
 
 
+# --- folder scans -------------------------------------------------------------------------------
+
+
+def inbox_files(spark, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """The files of an inbox folder (not its subfolders) as a ``binaryFile`` table: path, time, length, content."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+
+
+def inbox_file_stream(spark, folder: str, pattern: str = "*.xlsx", files_per_batch: int | None = None) -> DataFrame:
+    """New files of an inbox folder as a stream with the ``binaryFile`` columns, oldest first.
+
+    The stream's checkpoint remembers which files were taken, so each file
+    is read once across restarts.
+    """
+    schema = T.StructType(
+        [
+            T.StructField("path", T.StringType(), False),
+            T.StructField("modificationTime", T.TimestampType(), False),
+            T.StructField("length", T.LongType(), False),
+            T.StructField("content", T.BinaryType(), True),
+        ]
+    )
+    reader = spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", pattern)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(folder)
+
+
 # --- selection --------------------------------------------------------------------------------
 
 

@@ -75,3 +75,29 @@ def test_decode_and_combine(spark):
     combined = workbooks.combined_rows(decoded, workbooks.header_names(decoded))
     got = sorted((r.src_row, r.target_company, r.announced_date) for r in combined.collect())
     assert got == [(2, "Alfa AS", "2019-03-14"), (4, "Beta AS", None)]
+
+
+def test_inbox_folder_scan_and_stream(spark):
+    import os
+    import tempfile
+
+    from dealrank.streaming import jobs
+
+    root = tempfile.mkdtemp(prefix="inbox-")
+    inbox = os.path.join(root, "inbox")
+    os.makedirs(os.path.join(inbox, "archive"))
+    for name in ("a.xlsx", "combined_2024.xlsx", os.path.join("archive", "b.xlsx")):
+        with open(os.path.join(inbox, name), "wb") as fh:
+            fh.write(_xlsx(ROWS, SHARED))
+    with open(os.path.join(inbox, "notes.txt"), "w") as fh:
+        fh.write("not a workbook")
+    files = workbooks.inbox_files(spark, inbox)
+    decoded = workbooks.decode_workbooks(workbooks.selected_files(files))
+    combined = workbooks.combined_rows(decoded, workbooks.header_names(decoded))
+    assert sorted(r.target_company for r in combined.collect()) == ["Alfa AS", "Beta AS"]
+
+    out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    jobs.workbook_inbox_stream(workbooks.inbox_file_stream(spark, inbox), out, checkpoint).awaitTermination()
+    streamed, report = jobs.read_inbox(spark, out)
+    assert sorted(r.target_company for r in streamed.collect()) == ["Alfa AS", "Beta AS"]
+    assert [r.status for r in report.collect()] == ["ok"]
