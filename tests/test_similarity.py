@@ -124,3 +124,25 @@ def test_join_equals_brute_force_on_random_keys(spark):
         ).collect()
     }
     assert got == _brute(left, right)
+
+
+def test_scorer_properties():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    words = st.text(alphabet="abcdeø1", min_size=1, max_size=6)
+    keys = st.lists(words, min_size=1, max_size=4).map(" ".join)
+
+    @settings(max_examples=400, deadline=None)
+    @given(keys, keys)
+    def check(a, b):
+        score, _ = weighted_ratio(a, b)
+        assert 0.0 <= score <= 100.0
+        assert score == weighted_ratio(b, a)[0]
+        fast = score_at_90(a, b)
+        assert (fast is not None) == (score >= 90.0)
+        if fast is not None:
+            assert abs(fast[0] - score) < 1e-9
+        assert lcs_length(a, b) == lcs_length(b, a) <= min(len(a), len(b))
+
+    check()
