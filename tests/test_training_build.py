@@ -19,3 +19,17 @@ def test_build_writes_table_and_report(spark, odd_dir):
     assert row.company_rows_removed == companies.count() - companies.select("orgnr").distinct().count()
     assert row.company_years_removed == row.company_rows_removed * 11
     assert row.dated_deals >= row.matched_deals >= 0
+
+
+def test_training_set_without_deals_or_board_rows(spark, sf_small):
+    from dealrank.sources.tables import BOARD_CHANGES, DEALS
+
+    companies = read_table(spark, sf_small, COMPANIES)
+    deals = preparation.dated_deals(spark, sf_small).limit(0)
+    board = preparation.board_changes(spark, sf_small).limit(0)
+    table = preparation.training_set(companies, deals, board)
+    rows = table.collect()
+    n_companies = preparation.master(spark, sf_small).count()
+    assert len(rows) == n_companies * 11
+    assert all(r.label == 0 and r.board_changes_last_year == 0 for r in rows)
+    assert read_table(spark, sf_small, DEALS).count() > 0 and read_table(spark, sf_small, BOARD_CHANGES).count() > 0
