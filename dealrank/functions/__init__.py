@@ -1 +1 @@
-"""functions of dealrank."""
+"""Column expressions for names, dates and numbers, and the per-pair name scorer."""

@@ -1 +1 @@
-"""operators of dealrank."""
+"""DataFrame operators: cleaning, matching, similarity join, panel, training inputs, models, search, evaluation."""
