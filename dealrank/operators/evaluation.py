@@ -290,6 +290,27 @@ def distinct_company_leads(df: DataFrame, score: str = "score", k: int = 500, en
     return top_k(best, score, k, (entity,), (entity, "company_name", "year", score))
 
 
+def list_overlap(first: DataFrame, second: DataFrame, first_name: str, second_name: str, entity: str = "orgnr") -> DataFrame:
+    """One row comparing two lead lists of (entity, year): their sizes, rows and entities in both, and the
+    shared share of the shorter list (0 when a list is empty).  One join of two bounded lists."""
+    a, b = first.select(entity, "year").distinct(), second.select(entity, "year").distinct()
+    both = a.join(b, [entity, "year"])
+    parts = [
+        a.agg(F.count(F.lit(1)).alias(f"n_{first_name}")),
+        b.agg(F.count(F.lit(1)).alias(f"n_{second_name}")),
+        both.agg(F.count(F.lit(1)).alias("n_shared"), F.count_distinct(entity).alias("n_shared_companies")),
+    ]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    names = [f"n_{first_name}", f"n_{second_name}", "n_shared", "n_shared_companies"]
+    one = stacked.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in names])
+    shorter = F.least(F.col(names[0]), F.col(names[1]))
+    return one.withColumn(
+        "shared_share", F.coalesce(F.try_divide(F.col("n_shared"), shorter).cast("double"), F.lit(0.0))
+    )
+
+
 def capacity_report(scored: DataFrame, label: str, score: str, k: int) -> DataFrame:
     """Capacity columns as one row: threshold, selected, precision, recall and deals captured."""
     cap = capacity_metrics(scored, label, score, k)

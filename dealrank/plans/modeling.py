@@ -274,16 +274,4 @@ def lead_overlap(spark: SparkSession, data_dir: str, k: int = CAPACITY) -> DataF
     table = training_table(spark, data_dir)
     forest = rank_leads(table, models.FOREST, "forest", k, data_dir).select("orgnr", "year")
     boosted = rank_leads(table, models.BOOSTED, "boosted", k, data_dir).select("orgnr", "year")
-    both = forest.join(boosted, ["orgnr", "year"])
-    counts = [
-        forest.agg(F.count(F.lit(1)).alias("n_forest")),
-        boosted.agg(F.count(F.lit(1)).alias("n_boosted")),
-        both.agg(F.count(F.lit(1)).alias("n_shared"), F.count_distinct("orgnr").alias("n_shared_companies")),
-    ]
-    one = models.evaluation_one_row(*counts)
-    return one.select(
-        *[F.col(c).cast("long").alias(c) for c in ("n_forest", "n_boosted", "n_shared", "n_shared_companies")],
-        F.coalesce(
-            F.try_divide(F.col("n_shared"), F.least("n_forest", "n_boosted")).cast("double"), F.lit(0.0)
-        ).alias("shared_share"),
-    )
+    return evaluation.list_overlap(forest, boosted, "forest", "boosted")

@@ -91,3 +91,13 @@ def test_average_precision_evaluator(spark):
     ev = evaluation.AveragePrecisionEvaluator()
     assert ev.isLargerBetter()
     assert ev.evaluate(df) == pytest.approx(0.583333, abs=1e-6)
+
+
+def test_list_overlap(spark):
+    a = spark.createDataFrame([("1", 2021), ("1", 2022), ("2", 2021)], "orgnr string, year int")
+    b = spark.createDataFrame([("1", 2022), ("2", 2021), ("3", 2023), ("4", 2021)], "orgnr string, year int")
+    row = evaluation.list_overlap(a, b, "forest", "boosted").first()
+    assert (row.n_forest, row.n_boosted, row.n_shared, row.n_shared_companies) == (3, 4, 2, 2)
+    assert row.shared_share == pytest.approx(2 / 3)
+    empty = evaluation.list_overlap(a.limit(0), b, "forest", "boosted").first()
+    assert (empty.n_forest, empty.n_shared, empty.shared_share) == (0, 0, 0.0)
