@@ -5,8 +5,10 @@ threshold.  All sets share one order of shingles, with frequent ones last.
 Linked sets then share a shingle within their *prefixes*, the first
 ``n - ceil(t * n) + 1`` of ``n`` shingles, so only texts with a common prefix
 shingle are compared.  Texts of equal size and equal prefix form one group and
-enter the join once; pairs of groups that pass the size filter are expanded to
-their members, and every pair of members is verified on its whole sets.
+enter the join once.  Pairs of groups are filtered by size and by how many
+prefix shingles they share: beyond the prefixes two sets can share no more than
+what is left of them.  Pairs that pass are expanded to their members, and every
+pair of members is verified on its whole sets.
 
 Frequent prefix shingles (and groups) would pair all their texts with each
 other.  There each text is first verified against the key's smallest text
@@ -30,6 +32,8 @@ from dealrank.session import ship_package
 
 #: Shingles are counted in the first quarter of the order, where nearly all prefixes lie.
 COUNTED_BELOW = 1 << 62
+#: Bytes of each hash that are compared when two sets are verified.
+SENT_BYTES = 6
 #: A shingle in this many texts is frequent.
 FREQUENT = 64
 #: The most frequent shingles that every task is told of (16 bytes each); the rest keep their place in the order.
@@ -109,7 +113,7 @@ def _sets(k: int):
         for batch in batches:
             held, start = [], 0
             for row, shingles in shingle_sets(batch.column(1), k):
-                held.append(shingles.tobytes())
+                held.append(shingles.view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES].tobytes())
                 if len(held) == 256 or row == batch.num_rows - 1:
                     ids = batch.column(0).slice(start, len(held))
                     yield pa.RecordBatch.from_arrays([ids, pa.array(held, pa.binary())], ["id", "shingles"])
@@ -118,12 +122,19 @@ def _sets(k: int):
     return sets
 
 
+def _received(sent: pa.BinaryScalar) -> np.ndarray:
+    parts = np.frombuffer(sent.as_buffer(), np.uint8).reshape(-1, SENT_BYTES)
+    wide = np.zeros((len(parts), 8), np.uint8)
+    wide[:, :SENT_BYTES] = parts
+    return wide.view(np.uint64).ravel()
+
+
 def _similar(percent: int):
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                x, y = _received(x), _received(y)
                 shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y]))) if len(x) and len(y) else 0
                 keep.append(shared > 0 and 100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -161,10 +172,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = filled.groupBy("set_key").agg(F.min("id").alias("rep"), F.first("group_key").alias("group_key"), F.first("n").alias("n"))
     classes = written(classes, "classes")
     groups = filled.groupBy("group_key").agg(F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("often").alias("often"))
-    rare = groups.select(F.explode("rare").alias("shingle"), "group_key", "n")
+    rare = groups.select(F.explode("rare").alias("shingle"), "group_key", "n", F.size("often").alias("often"))
     close = F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
     met = rare.alias("x").join(rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group_key") < F.col("y.group_key")) & close)
-    met = met.select(F.col("x.group_key").alias("g"), F.col("y.group_key").alias("h")).distinct()
+    # Sets of x.n and y.n shingles link only if they share percent * (x.n + y.n) / (100 + percent) of them.
+    rest = F.expr(f"least(x.often, y.often) + ceil({percent} * greatest(x.n, y.n) / 100) - 1").alias("rest")
+    met = met.groupBy(F.col("x.group_key").alias("g"), F.col("y.group_key").alias("h"), rest, F.expr("x.n + y.n").alias("both"))
+    met = met.count().where(f"(count + rest) * {100 + percent} >= {percent} * both").select("g", "h")
     members = classes.select("group_key", "rep")
     pairs = met.join(members.toDF("g", "a"), "g").join(members.toDF("h", "b"), "h").select("a", "b")
 
