@@ -5,8 +5,9 @@ Its lattice has an arc for every piece that fits (and one for every single
 byte, so that no word is impossible); a forward recursion in log space adds up
 all paths.  Piece weights start from the vocabulary's scores and are refined on the
 training words by expectation maximisation.  A word seen in training also has an
-arc of its own, weighted by its count.  How much weight the pieces get is
-chosen by leaving each training word out once.
+arc of its own, weighted by its count; how much weight the pieces get beside it
+is chosen by leaving each training word out once.  A word that stood earlier in the
+same text gains weight too, so a text is judged by its own language and subject.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealrank.llm.bytewords import FOLDED, NOT_SPACE, Words, hash_words, split, text_slices
+from dealrank.llm.bytewords import FOLDED, NOT_SPACE, Words, hash_words, mix, split, text_slices
 from dealrank.llm.storage import written
 from dealrank.session import ship_package
 
@@ -33,6 +35,8 @@ FREQUENT_WORDS = 1 << 18
 MAX_COUNTED = 1_000_000
 #: Weights tried for the pieces, as shares of the number of training tokens.
 SHARES = [10 ** (k / 4) for k in range(-20, 1)]
+#: How many words of a text weigh as much as all that was learned before it.
+MEMORY = 5000
 #: The share of probability that single bytes start with.
 BYTE_SHARE = 0.01
 
@@ -176,14 +180,17 @@ def _in_parts(batch: pa.RecordBatch, most: int = 1 << 19) -> Iterator[tuple[pa.R
 
 
 def refine(words: DataFrame, pieces: Pieces) -> Pieces:
-    """One round of expectation maximisation over all training words ``(word, n)``."""
+    """One round of expectation maximisation over all training words ``(word, n)``.
+
+    Each distinct word counts once, because new words resemble rare ones.
+    """
     held = words.sparkSession.sparkContext.broadcast(pieces)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(held.value.hashes) + 1)
         for batch in batches:
             for part, spelled in _in_parts(batch):
-                total += lattice(spelled, held.value, part.column(1).to_numpy().astype(float))[1]
+                total += lattice(spelled, held.value, np.ones(len(spelled)))[1]
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["piece", "n"])
 
@@ -193,12 +200,23 @@ def refine(words: DataFrame, pieces: Pieces) -> Pieces:
     expected[found.column("piece").to_numpy()] = found.column("n").to_numpy()
     if not expected[-1]:
         return pieces
-    n_words = seen.agg(F.sum("n")).first()[0]
-    stop = min(0.99, n_words / expected[-1])
+    stop = min(0.99, seen.count() / expected[-1])
     smoothed = expected[:-1] + 0.01
     return Pieces(pieces.hashes, pieces.longest, np.log(smoothed / smoothed.sum()), float(np.log(1 - stop)), float(np.log(stop)))
 
 
+def earlier(row: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """How often each word stood before in its own row."""
+    key = words.view(np.uint64) + mix(row.astype(np.uint64) + np.uint64(1))
+    order = np.argsort(key, kind="stable")
+    ordered = key[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])[: len(key)]
+    place = np.arange(len(key))
+    out = np.empty(len(key), np.int64)
+    out[order] = place - np.maximum.accumulate(np.where(new, place, 0))
+    return out
+
+
 def held_out(id_col: Column) -> Column:
     """A fifth of the ids, by checksum, from which nothing is learned."""
     return F.coalesce(F.crc32(id_col.cast("string").cast("binary")) % 5 == 1, F.lit(False))
@@ -246,7 +264,7 @@ def score_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_c
     words = written(words, "word-scores")
     top = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).drop("n").toArrow().sort_by("word")
     frequent = spark.sparkContext.broadcast([top.column(c).to_numpy() for c in ("word", "known", "base", "score")])
-    end = float(np.log10((n_texts + 0.5) / unseen)), float(np.log10(max(n_texts, 0.5) / (n + extra)))
+    end = float(np.log10((n_texts + 0.5) / unseen)), float(np.log10(MEMORY * max(n_texts, 0.5) / (n + extra)))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -260,18 +278,25 @@ def score_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_c
                 place = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
                 hit = keys[place] == own if len(keys) else np.zeros(len(own), bool)
                 row = np.repeat(np.arange(stop - at), np.diff(found.first))
-                sums = [np.bincount(row[hit], v[place[hit]], stop - at) for v in values]
-                rare = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(row[~hit], minlength=stop - at))), pa.int32()), pa.array(own[~hit]))
-                known = sums[0].astype(np.int64) + int(n_texts > 0)
-                columns = [np.arange(row_id, row_id + stop - at), np.diff(found.first) + 1, known, sums[1] + end[0], sums[2] + end[1]]
+                again = earlier(row, own)
+                known, base, score = (v[place[hit]] for v in values)
+                score = np.log10(MEMORY * 10**score + again[hit])
+                known, base, score = (np.bincount(row[hit], v, stop - at) for v in (known, base, score))
+                left = np.append(0, np.cumsum(np.bincount(row[~hit], minlength=stop - at)))
+                rare = pa.StructArray.from_arrays([pa.array(own[~hit]), pa.array(again[~hit])], ["word", "earlier"])
+                rare = pa.ListArray.from_arrays(pa.array(left, pa.int32()), rare)
+                length = np.diff(found.first) + 1
+                score += end[1] - np.array([lgamma(MEMORY + n) - lgamma(MEMORY) for n in length.tolist()]) / log(10)
+                columns = [np.arange(row_id, row_id + stop - at), length, known.astype(np.int64) + int(n_texts > 0), base + end[0], score]
                 row_id += stop - at
                 rows = [pa.array(c) for c in columns]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, stop - at), batch.column(2).slice(at, stop - at), *rows, rare], names)
 
     names = ["id", "held_out", "row", "n_tokens", "n_known", "base_score", "score", "rare"]
-    texts = written(docs.select("id", "text", "held_out").mapInArrow(add, "id long, held_out boolean, row long, n_tokens long, n_known long, base_score double, score double, rare array<long>"), "text-scores")
-    rare = texts.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row")
-    rare = rare.agg(F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("score").alias("more"))
+    texts = written(docs.select("id", "text", "held_out").mapInArrow(add, "id long, held_out boolean, row long, n_tokens long, n_known long, base_score double, score double, rare array<struct<word:long,earlier:long>>"), "text-scores")
+    rare = texts.select("row", F.inline("rare")).join(words, "word").groupBy("row")
+    more = F.when(F.col("earlier") > 0, F.log10(MEMORY * F.pow(F.lit(10.0), "score") + F.col("earlier"))).otherwise(F.col("score") + float(np.log10(MEMORY)))
+    rare = rare.agg(F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum(more).alias("more"))
     both = texts.drop("rare").join(rare, "row", "left")
     both = both.na.fill(0, ["known", "base", "more"])
     return both.select(

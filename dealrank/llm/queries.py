@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealrank.llm.block_names import exact_duplicates
 from dealrank.llm.contamination import contaminated_documents
+from dealrank.llm.lattice_model import score_texts
+from dealrank.llm.license_templates import scan_licenses
+from dealrank.llm.piece_counts import count_pieces
 from dealrank.llm.quality import score_quality
 from dealrank.llm.repeated_passages import repeated_passages
 from dealrank.llm.sequence_packing import pack_sequences
 from dealrank.llm.shingle_join import near_duplicates
+from dealrank.llm.url_rules import judge_urls
 from dealrank.sources.tables import read_table
 
 
@@ -48,3 +52,34 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of documents whose text stands in an earlier document already."""
     return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under the subword lattice, beside a plain word-count model."""
+    return score_texts(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and greedy word pieces of every document."""
+    return count_pieces(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+#: Hosts with the beginning of a path, and what becomes of the pages below it.
+SITE_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by the longest site rule that fits its URL."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules)
