@@ -36,7 +36,7 @@ MAX_COUNTED = 1_000_000
 #: Weights tried for the pieces, as shares of the number of training tokens.
 SHARES = [10 ** (k / 4) for k in range(-20, 1)]
 #: How many words of a text weigh as much as all that was learned before it.
-MEMORY = 5000
+MEMORY = 1000
 #: The share of probability that single bytes start with.
 BYTE_SHARE = 0.01
 
