@@ -11,9 +11,10 @@ what is left of them.  Pairs that pass are expanded to their members, and every
 pair of members is verified on its whole sets.
 
 Frequent prefix shingles (and groups) would pair all their texts with each
-other.  There each text is first verified against the key's smallest text
-only; pairs of texts that these links already connect are then skipped, and
-the others are verified too, so no link between classes is lost.
+other.  There each text is first verified against the key's smallest text only.
+Keys whose texts this connects are done.  The texts of the others are compared
+in blocks: a task gets two blocks of sets, counts all shared shingles by one matrix
+product and returns only which texts hang together.
 """
 
 from __future__ import annotations
@@ -30,8 +31,12 @@ from dealrank.llm.components import connected_components
 from dealrank.llm.storage import rows_with_keys, written
 from dealrank.session import ship_package
 
-#: Shingles are counted in the first quarter of the order, where nearly all prefixes lie.
-COUNTED_BELOW = 1 << 62
+#: Long texts count their shingles up to this hash, 5/16 of the range, within which their prefixes lie.
+COUNTED_BELOW = 5 << 60
+#: Texts with fewer shingles count all of them, as a few frequent ones can fill a good part of a short text.
+SHORT_TEXT = 256
+#: Texts on either side of a block of comparisons.
+BLOCK = 256
 #: Bytes of each hash that are compared when two sets are verified.
 SENT_BYTES = 6
 #: A shingle in this many texts is frequent.
@@ -45,7 +50,8 @@ def _counts(k: int):
         for batch in batches:
             held, size = [], 0
             for _, shingles in shingle_sets(batch.column(0), k):
-                held.append(shingles[: np.searchsorted(shingles, np.uint64(COUNTED_BELOW))])
+                short = len(shingles) < SHORT_TEXT
+                held.append(shingles if short else shingles[: np.searchsorted(shingles, np.uint64(COUNTED_BELOW))])
                 size += len(held[-1])
                 if size >= 1 << 20:
                     yield _counted(held)
@@ -152,6 +158,47 @@ def verified_links(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> D
     return both.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long").distinct()
 
 
+def _linked(table: pa.Table, percent: int) -> pa.Table:
+    """``(a, b)`` for texts of a block that hang together by links; ``a`` is the smallest of them."""
+    ids = table.column("id").to_numpy()
+    sets = [_received(x) for x in table.column("shingles")]
+    sizes = np.array([len(x) for x in sets])
+    _, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    width = 1 << 13
+    for start in range(0, int(column[-1]) + 1, width):
+        a, b = np.searchsorted(column, [start, start + width])
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[row[a:b], column[a:b] - start] = 1
+        shared += holds @ holds.T
+    linked = 100 * shared.astype(np.int64) >= percent * (sizes[:, None] + sizes[None, :] - shared.astype(np.int64))
+    lowest = ids.copy()
+    while True:
+        near = np.where(linked, lowest[None, :], np.iinfo(np.int64).max).min(1)
+        if (near == lowest).all():
+            break
+        lowest = near
+    moved = lowest != ids
+    return pa.table({"a": lowest[moved], "b": ids[moved]})
+
+
+def links_in_blocks(docs: DataFrame, families: DataFrame, k: int, percent: int) -> DataFrame:
+    """Links between the texts of each family ``(node, component)`` that suffice to connect what hangs together.
+
+    A family of ``m`` blocks is compared in ``m * (m + 1) / 2`` tasks of two blocks each.
+    """
+    families = written(families.select(F.col("node").alias("id"), F.col("component").alias("family")), "families")
+    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.select("id", "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    sets = rows_with_keys(docs, families.select("id"), "id").mapInArrow(_sets(k), "id long, shingles binary").where("length(shingles) > 0")
+    return placed.join(sets, "id").groupBy("family", "i", "j").applyInArrow(lambda table: _linked(table, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
@@ -182,25 +229,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = classes.select("group_key", "rep")
     pairs = met.join(members.toDF("g", "a"), "g").join(members.toDF("h", "b"), "h").select("a", "b")
 
-    # Frequent shingles and the groups themselves: each text meets the key's smallest text first.
-    often = groups.select(F.explode("often").alias("key"), "group_key").join(classes.select("group_key", "rep", "n"), "group_key")
-    keyed = often.select("key", "rep", "n").unionByName(classes.select(F.col("group_key").alias("key"), "rep", "n"))
-    keyed = written(keyed, "frequent-keys")
-    heads = keyed.groupBy("key").agg(F.min("rep").alias("a"), F.count("*").alias("size")).where("size > 1")
-    stars = keyed.join(heads, "key").select("a", F.col("rep").alias("b"))
-    tried = written(_ordered(pairs.unionByName(stars)), "pairs")
-    links = written(verified_links(docs, tried, k, percent), "links")
+    # The smaller of two linked sets has a shared shingle even earlier than its prefix ends: those are marked early.
+    early = F.expr(f"pos + size(rare) <= n - ceil(2 * {percent} * n / {100 + percent})").alias("early")
+    often = groups.select("group_key", "n", "rare", F.posexplode("often").alias("pos", "key")).select("group_key", "key", early)
+    keyed = often.join(classes.select("group_key", "rep", "n"), "group_key").select("key", "rep", "n", "early")
+    keyed = written(keyed.unionByName(classes.select(F.col("group_key").alias("key"), "rep", "n", F.lit(True).alias("early"))), "frequent-keys")
+    may_link = close & F.expr("x.n >= y.n AND y.early OR x.n <= y.n AND x.early")
+    heads = keyed.groupBy("key").agg(F.min(F.struct("rep", "n", "early")).alias("y"), F.max("rep").alias("last")).where("y.rep < last")
+    stars = keyed.alias("x").join(heads, "key").where(may_link).select(F.col("y.rep").alias("a"), F.col("x.rep").alias("b"))
+    links = written(verified_links(docs, written(_ordered(pairs.unionByName(stars)), "pairs"), k, percent), "links")
     found = connected_components(links)
 
-    placed = keyed.join(found, F.col("rep") == F.col("node"), "left").select("key", "rep", "n", F.coalesce("component", "rep").alias("part"))
-    placed = written(placed, "placed-keys")
-    open_keys = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    left = placed.join(open_keys, "key", "left_semi")
-    more = left.alias("x").join(left.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.rep") < F.col("y.rep")) & (F.col("x.part") != F.col("y.part")) & close)
-    more = _ordered(more.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))).join(tried, ["a", "b"], "left_anti")
-    more = written(more, "pairs")
-    if not more.isEmpty():
-        found = connected_components(links.unionByName(verified_links(docs, more, k, percent)))
+    placed = keyed.join(found, F.col("rep") == F.col("node"), "left").select("key", "rep", "early", F.coalesce("component", "rep").alias("part"))
+    open_keys = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.max("early").alias("early"), F.min("rep").alias("b"))
+    apart = written(placed.join(open_keys.where("early AND low < high").select("key", "b"), "key").select(F.col("rep").alias("a"), "b").distinct(), "open-keys")
+    if not apart.isEmpty():
+        found = connected_components(links.unionByName(links_in_blocks(docs, connected_components(apart), k, percent)))
 
     named = classes.join(found, F.col("rep") == F.col("node"), "left")
     named = written(named.select("set_key", F.coalesce("component", "rep").alias("component_id")), "named-classes")
