@@ -61,7 +61,6 @@ class TreeSettings:
     weight_multiplier: float = 1.0
     min_rows_per_leaf: int = 1
     max_bins: int = 32
-    early_stop_above: int | None = None
     seed: int = SEED
     extra: dict = field(default_factory=dict)
 
@@ -70,7 +69,7 @@ FOREST = TreeSettings(kind="forest", weighting="balanced", rounds=150, max_depth
 BOOSTED = TreeSettings(kind="boosted", weighting="positive", rounds=400, learning_rate=0.05, max_depth=6,
                        row_sample=0.8, feature_sample=0.8)
 BALANCED_BOOSTED = TreeSettings(kind="boosted", weighting="balanced", rounds=400, learning_rate=0.05, max_depth=6,
-                                max_bins=255, early_stop_above=10_000)
+                                max_bins=255)
 
 
 def _finite(table: DataFrame) -> DataFrame:
@@ -183,22 +182,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return write_and_reload(df, output_path(df.sparkSession, "checkpoints", uuid.uuid4().hex))
 
 
-def fit(train: DataFrame, s: TreeSettings, validation_share: float = 0.1) -> FittedModel:
-    """Fit encoder and model on ``train`` (rows of the loaded training table)."""
+def fit(train: DataFrame, s: TreeSettings) -> FittedModel:
+    """Fit encoder and model on all of ``train`` (rows of the loaded training table)."""
     encoder = feature_encoder().fit(train)
     negative, positive = _weights(train, s.weighting, s.weight_multiplier)
     prepared = with_weight(encoder.transform(_finite(train)), negative, positive).select(
         "orgnr", "year", LABEL, "features", "_w"
     )
-    est = estimator(s)
-    if s.kind == "boosted" and s.early_stop_above is not None:
-        n_train = train.count()
-        if n_train > s.early_stop_above:
-            share = F.pmod(F.xxhash64(F.lit(s.seed), "orgnr", "year"), F.lit(1000)) < int(1000 * validation_share)
-            prepared = prepared.withColumn("_val", share)
-            est = est.setValidationIndicatorCol("_val").setValidationTol(0.0)
-    data = checkpointed(prepared)
-    model = est.fit(data)
+    model = estimator(s).fit(checkpointed(prepared))
     return FittedModel(s, encoder, model, feature_names(encoder))
 
 

@@ -8,12 +8,10 @@ folder.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dealrank.functions.numeric import ranking_score
@@ -114,33 +112,10 @@ def distinct_company_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- models ----------------------------------------------------------------------------------
 
 
-def _input_tag(spark: SparkSession, data_dir: str, *parts) -> str:
-    """A short tag of the training table's files and the given settings, naming stored results."""
-    files = sorted(read_table(spark, data_dir, DEAL_TRAINING).inputFiles())
-    key = [files, models.SPLIT_YEAR, list(training.FEATURES), *parts]
-    return hashlib.sha1(json.dumps(key, default=repr).encode()).hexdigest()[:16]
-
-
-def _fitted(
-    table: DataFrame, settings: models.TreeSettings, data_dir: str | None = None
-) -> tuple[DataFrame, DataFrame, models.FittedModel]:
-    """Train/test split and the model fitted on train.
-
-    With ``data_dir`` (the folder of the training table) the fitted model is
-    saved below the work folder, tagged by the table's files and the
-    settings, and loaded from there by later jobs over the same input, so
-    the leads, scores, importances and report of one model come from one fit.
-    """
+def _fitted(table: DataFrame, settings: models.TreeSettings) -> tuple[DataFrame, DataFrame, models.FittedModel]:
+    """Train/test split and the model fitted on train."""
     train, test = models.split(table)
-    if data_dir is None:
-        return train, test, models.fit(train, settings)
-    spark = table.sparkSession
-    path = output_path(spark, "models", _input_tag(spark, data_dir, repr(settings)))
-    if models.path_exists(spark, f"{path}/model/data/_SUCCESS"):
-        return train, test, models.load_model(settings, path)
-    fitted = models.fit(train, settings)
-    models.save_model(fitted, path)
-    return train, test, fitted
+    return train, test, models.fit(train, settings)
 
 
 def _write_leads(lead_list: DataFrame, name: str) -> DataFrame:
@@ -152,24 +127,24 @@ def _write_leads(lead_list: DataFrame, name: str) -> DataFrame:
 
 
 def rank_leads(
-    table: DataFrame, settings: models.TreeSettings, name: str, k: int = CAPACITY, data_dir: str | None = None
+    table: DataFrame, settings: models.TreeSettings, name: str, k: int = CAPACITY
 ) -> DataFrame:
     """Fit on train, warn without test positives, write and return the K best test rows."""
     training.warn_if_no_test_positives(table)
-    _, test, fitted = _fitted(table, settings, data_dir)
+    _, test, fitted = _fitted(table, settings)
     return _write_leads(models.leads(fitted, test, k), name)
 
 
 def forest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rank_leads(training_table(spark, data_dir), models.FOREST, "forest", data_dir=data_dir)
+    return rank_leads(training_table(spark, data_dir), models.FOREST, "forest")
 
 
 def boosted_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rank_leads(training_table(spark, data_dir), models.BOOSTED, "boosted", data_dir=data_dir)
+    return rank_leads(training_table(spark, data_dir), models.BOOSTED, "boosted")
 
 
 def balanced_boosted_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rank_leads(training_table(spark, data_dir), models.BALANCED_BOOSTED, "balanced_boosted", data_dir=data_dir)
+    return rank_leads(training_table(spark, data_dir), models.BALANCED_BOOSTED, "balanced_boosted")
 
 
 def raw_to_forest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +157,7 @@ def raw_to_forest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_scores(spark: SparkSession, data_dir: str, settings: models.TreeSettings) -> DataFrame:
-    _, test, fitted = _fitted(training_table(spark, data_dir), settings, data_dir)
+    _, test, fitted = _fitted(training_table(spark, data_dir), settings)
     return models.test_scores(fitted, test)
 
 
@@ -195,63 +170,52 @@ def boosted_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fitted(training_table(spark, data_dir), models.FOREST, data_dir)[2].importances(20)
+    return _fitted(training_table(spark, data_dir), models.FOREST)[2].importances(20)
 
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fitted(training_table(spark, data_dir), models.BOOSTED, data_dir)[2].importances(20)
+    return _fitted(training_table(spark, data_dir), models.BOOSTED)[2].importances(20)
 
 
 def report(
-    table: DataFrame, settings: models.TreeSettings, k: int = CAPACITY, data_dir: str | None = None
+    table: DataFrame, settings: models.TreeSettings, k: int = CAPACITY
 ) -> DataFrame:
     """Test metrics of a model fitted on train, with a warning when test has no positives."""
     training.warn_if_no_test_positives(table)
-    train, test, fitted = _fitted(table, settings, data_dir)
+    train, test, fitted = _fitted(table, settings)
     scores = models.checkpointed(models.test_scores(fitted, test))
     return models.model_report(train, scores, k)
 
 
 def forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report(training_table(spark, data_dir), models.FOREST, data_dir=data_dir)
+    return report(training_table(spark, data_dir), models.FOREST)
 
 
 def boosted_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report(training_table(spark, data_dir), models.BOOSTED, data_dir=data_dir)
+    return report(training_table(spark, data_dir), models.BOOSTED)
 
 
 def balanced_boosted_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report(training_table(spark, data_dir), models.BALANCED_BOOSTED, data_dir=data_dir)
+    return report(training_table(spark, data_dir), models.BALANCED_BOOSTED)
 
 
-def searched(spark: SparkSession, data_dir: str, table: DataFrame | None = None) -> tuple[DataFrame, models.TreeSettings]:
-    """The random-search report over the training years of ``data_dir`` and the winning settings.
-
-    The search (sixty boosted fits) is the expensive step shared by the tuned
-    report, leads and evaluation, so its report is written once below the
-    work folder under a tag of the input files and the search settings, and
-    later calls over the same input read it back.
-    """
-    table = table if table is not None else training_table(spark, data_dir)
-    path = output_path(spark, "tuned_search", _input_tag(spark, data_dir, list(search.CANDIDATE_POSITIONS), search.N_FOLDS))
-    try:
-        report = spark.read.parquet(path)
-    except AnalysisException:
-        train, _ = models.split(table)
-        report = write_and_reload(search.random_search(train)[0], path)
+def searched(table: DataFrame) -> tuple[DataFrame, models.TreeSettings]:
+    """The random-search report over the training years of ``table`` and the winning settings."""
+    spark = table.sparkSession
+    report = search.random_search(models.split(table)[0])[0]
+    report = write_and_reload(report, output_path(spark, "tuned_search", uuid.uuid4().hex))
     best_draw = report.where(F.col("is_best")).select("draw").first()["draw"]
     return report, search.candidate_settings()[best_draw]
 
 
 def tuned_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return searched(spark, data_dir)[0]
+    return searched(training_table(spark, data_dir))[0]
 
 
 def _tuned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, models.FittedModel]:
     table = training_table(spark, data_dir)
-    train, test = models.split(table)
-    _, best = searched(spark, data_dir, table)
-    return _fitted(table, best, data_dir)
+    _, best = searched(table)
+    return _fitted(table, best)
 
 
 def tuned_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,10 +232,9 @@ def tuned_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_overlap(spark: SparkSession, data_dir: str, k: int = CAPACITY) -> DataFrame:
     """How far the forest and boosted lead lists agree: rows of each, company-years and companies in both.
 
-    Both lists are built as in ``forest_leads`` and ``boosted_leads`` (stored
-    models are reused); the comparison is one join of two K-row tables.
+    Both lists are built as in ``forest_leads`` and ``boosted_leads``; the comparison is one join of two K-row tables.
     """
     table = training_table(spark, data_dir)
-    forest = rank_leads(table, models.FOREST, "forest", k, data_dir).select("orgnr", "year")
-    boosted = rank_leads(table, models.BOOSTED, "boosted", k, data_dir).select("orgnr", "year")
+    forest = rank_leads(table, models.FOREST, "forest", k).select("orgnr", "year")
+    boosted = rank_leads(table, models.BOOSTED, "boosted", k).select("orgnr", "year")
     return evaluation.list_overlap(forest, boosted, "forest", "boosted")

@@ -204,14 +204,22 @@ def _cell_text(cell: ET.Element, shared: list[str], date_styles: set[int]) -> st
 
 
 def read_first_sheet(content: bytes) -> tuple[list[tuple[int, dict[str, str]]], str | None]:
-    """(rows, error): data rows of the first sheet as (sheet row, {column name: text}); header is row 1."""
+    """(rows, error): data rows of the first sheet as (sheet row, {column name: text}); header is row 1.
+
+    A damaged file can fail anywhere while it is unpacked or parsed; whatever
+    it raises is returned as its error, so the other files are still read.
+    """
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        shared = _shared_strings(zf)
-        dates = _date_styles(zf)
-        sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, IndexError) as exc:
+        return _parse_first_sheet(content)
+    except Exception as exc:
         return [], f"{type(exc).__name__}: {exc}" if str(exc) else type(exc).__name__
+
+
+def _parse_first_sheet(content: bytes) -> tuple[list[tuple[int, dict[str, str]]], str | None]:
+    zf = zipfile.ZipFile(io.BytesIO(content))
+    shared = _shared_strings(zf)
+    dates = _date_styles(zf)
+    sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
     data = sheet.find(f"{_MAIN}sheetData")
     rows = [] if data is None else data.findall(f"{_MAIN}row")
     parsed: list[tuple[int, dict[int, str]]] = []
@@ -236,11 +244,14 @@ def read_first_sheet(content: bytes) -> tuple[list[tuple[int, dict[str, str]]],
     width = max([*header.keys(), *[c for _, cells in parsed for c in cells]], default=-1) + 1
     taken: set[str] = set()
     for pos in range(width):
-        name = column_name(header.get(pos), pos)
-        if name not in taken:
-            names[pos] = name
-            taken.add(name)
-    out = [(number, {names[c]: v for c, v in cells.items() if c in names}) for number, cells in parsed[1:]]
+        name = first = column_name(header.get(pos), pos)
+        repeat = 1
+        while name in taken:  # a repeated header keeps its cells in a numbered column
+            repeat += 1
+            name = f"{first}_{repeat}"
+        names[pos] = name
+        taken.add(name)
+    out = [(number, {names[c]: v for c, v in cells.items()}) for number, cells in parsed[1:]]
     return out, None
 
 

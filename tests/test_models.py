@@ -77,30 +77,6 @@ def test_random_search_mechanics(spark):
     assert best in small
 
 
-def test_search_result_is_written_once_and_reused(spark, sf_small, monkeypatch):
-    from dealrank.operators import search
-    from dealrank.plans import modeling
-
-    calls = []
-
-    def fake_search(train, *args, **kwargs):
-        calls.append(1)
-        report = spark.createDataFrame([(d, d == 3) for d in range(20)], "draw int, is_best boolean")
-        return report, None
-
-    import os
-    import tempfile
-
-    store = tempfile.mkdtemp(prefix="store-")
-    monkeypatch.setattr(search, "random_search", fake_search)
-    monkeypatch.setattr(modeling, "output_path", lambda _spark, *parts: os.path.join(store, *parts))
-    first, best = modeling.searched(spark, sf_small)
-    again, best_again = modeling.searched(spark, sf_small)
-    assert len(calls) == 1
-    assert best == best_again == search.candidate_settings()[3]
-    assert sorted(r.draw for r in again.collect()) == list(range(20))
-
-
 def test_saved_model_scores_like_the_fitted_one(spark):
     import tempfile
     from dataclasses import replace
