@@ -237,8 +237,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     may_link = close & F.expr("x.n >= y.n AND y.early OR x.n <= y.n AND x.early")
     heads = keyed.groupBy("key").agg(F.min(F.struct("rep", "n", "early")).alias("y"), F.max("rep").alias("last")).where("y.rep < last")
     stars = keyed.alias("x").join(heads, "key").where(may_link).select(F.col("y.rep").alias("a"), F.col("x.rep").alias("b"))
-    links = written(verified_links(docs, written(_ordered(pairs.unionByName(stars)), "pairs"), k, percent), "links")
+    # One partner for each text first; most other pairs are then connected already and need no look.
+    pairs = written(_ordered(pairs), "pairs")
+    tried = written(_ordered(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b").unionByName(stars)), "first-pairs")
+    links = written(verified_links(docs, tried, k, percent), "links")
     found = connected_components(links)
+    part = F.coalesce("component", "node")
+    at = [pairs.select(F.col(c).alias("node")).distinct().join(found, "node", "left").select(F.col("node").alias(c), part.alias(f"{c}_part")) for c in "ab"]
+    others = pairs.join(at[0], "a").join(at[1], "b").where("a_part <> b_part").select("a", "b")
+    others = written(others.join(tried, ["a", "b"], "left_anti"), "other-pairs")
+    if not others.isEmpty():
+        links = written(links.unionByName(verified_links(docs, others, k, percent)), "links")
+        found = connected_components(links)
 
     placed = keyed.join(found, F.col("rep") == F.col("node"), "left").select("key", "rep", "early", F.coalesce("component", "rep").alias("part"))
     open_keys = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.max("early").alias("early"), F.min("rep").alias("b"))
