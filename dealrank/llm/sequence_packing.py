@@ -16,6 +16,7 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -102,9 +103,15 @@ class Encoder:
         return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
 
 
+@lru_cache(1)
+def _encoder(path: str) -> Encoder:
+    """One encoder for each Python worker, whatever number of tasks it runs."""
+    return Encoder(path)
+
+
 def _packer(tokenizer_path: str, capacity: int, end_id: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(tokenizer_path)
+        encode = _encoder(tokenizer_path)
         sequence = TaskContext.get().partitionId() << 36
         placed: list[tuple] = []
         blocks: list[tuple] = []
