@@ -11,15 +11,14 @@ from dealrank.llm.storage import written
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; the component is its smallest node.
 
-    Alternates two steps until nothing changes: each node hands its larger
+    Alternates two steps until only stars are left: each node hands its larger
     neighbours to its smallest one, then its smaller neighbours too.  Only
     minima and joins are used, so a node with very many links is never
     gathered in one place.  Null ends and self links are ignored.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     edges = written(edges, "edges")
-    state = _state(edges)
-    while True:
+    while not _only_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         larger = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -28,13 +27,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = larger.join(lowest, "u")
         smaller = smaller.select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
         edges = written(smaller.select("e.u", "e.v").where("u <> v").distinct(), "edges")
-        if (now := _state(edges)) == state:
-            break
-        state = now
     nodes = edges.groupBy("u").agg(F.min("v").alias("component")).withColumnRenamed("u", "node")
     return nodes.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
 
 
-def _state(edges: DataFrame) -> tuple:
-    """Count and order-free checksum of the edges; equal when nothing moved."""
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v").cast("long"))).first())
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each node has either one smaller neighbour or only larger ones, so that no path is longer than a star's."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.col("v").alias("low")), F.struct(F.col("v").alias("node"), F.col("v").alias("low")))).alias("e"))
+    return ends.groupBy("e.node").agg(F.min("e.low").alias("low"), F.max("e.low").alias("high")).where("low < high").isEmpty()
