@@ -39,6 +39,8 @@ SHORT_TEXT = 256
 BLOCK = 256
 #: Bytes of each hash that are compared when two sets are verified.
 SENT_BYTES = 6
+#: Low bits of a hash that the search for pairs leaves out, to move less; two shingles taken for one only add a pair to verify.
+UNUSED_BITS = np.uint64(16)
 #: A shingle in this many texts is frequent.
 FREQUENT = 64
 #: The most frequent shingles that every task is told of (16 bytes each); the rest keep their place in the order.
@@ -63,12 +65,12 @@ def _counts(k: int):
 
 
 def _counted(held: list[np.ndarray]) -> pa.RecordBatch:
-    shingles, n = np.unique(np.concatenate(held), return_counts=True)
+    shingles, n = np.unique(np.concatenate(held) >> UNUSED_BITS, return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(n)], ["shingle", "n"])
 
 
 def frequent_shingles(docs: DataFrame, text_col: str, k: int) -> np.ndarray:
-    """The sorted hashes of frequent shingles, at most ``MAX_FREQUENT``; they only set the order of the join."""
+    """The sorted, shortened hashes of frequent shingles, at most ``MAX_FREQUENT``; they only set the order of the join."""
     counts = docs.select(text_col).mapInArrow(_counts(k), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "shingle").limit(MAX_FREQUENT).toArrow()
     return np.sort(top.column("shingle").to_numpy().astype(np.int64).view(np.uint64))
@@ -94,9 +96,10 @@ def _signatures(k: int, percent: int, frequent) -> object:
                 if not size:
                     continue
                 want = prefix_length(size, percent)
+                short = shingles >> UNUSED_BITS
                 is_common = np.zeros(size, bool)
                 if len(common):
-                    is_common = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
+                    is_common = common[np.minimum(np.searchsorted(common, short), len(common) - 1)] == short
                 first = shingles[~is_common][:want]
                 last = shingles[is_common][: want - len(first)]
                 with np.errstate(over="ignore"):
@@ -106,7 +109,7 @@ def _signatures(k: int, percent: int, frequent) -> object:
                     key = int((head * weights[: len(head)]).sum()) + size & (1 << 64) - 1
                 sets[-1] = b"".join(x.to_bytes(8, "little") for x in (*whole, size))
                 groups[-1] = key - (1 << 64) if key >> 63 else key
-                rare[-1], often[-1] = first.view(np.int64), last.view(np.int64)
+                rare[-1], often[-1] = (first >> UNUSED_BITS).view(np.int64), (last >> UNUSED_BITS).view(np.int64)
             arrays = [batch.column(0), pa.array(n, pa.int64()), pa.array(sets, pa.binary()), pa.array(groups, pa.int64())]
             arrays += [pa.array(x, pa.list_(pa.int64())) for x in (rare, often)]
             yield pa.RecordBatch.from_arrays(arrays, ["id", "n", "set_key", "group_key", "rare", "often"])
@@ -219,14 +222,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = filled.groupBy("set_key").agg(F.min("id").alias("rep"), F.first("group_key").alias("group_key"), F.first("n").alias("n"))
     classes = written(classes, "classes")
     groups = filled.groupBy("group_key").agg(F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("often").alias("often"))
-    rare = groups.select(F.explode("rare").alias("shingle"), "group_key", "n", F.size("often").alias("often"))
+    groups = written(groups.withColumn("no", F.monotonically_increasing_id()), "groups")
+    rare = groups.select(F.explode("rare").alias("shingle"), "no", "n", F.size("often").alias("often"))
     close = F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
-    met = rare.alias("x").join(rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group_key") < F.col("y.group_key")) & close)
+    met = rare.alias("x").join(rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.no") < F.col("y.no")) & close)
     # Sets of x.n and y.n shingles link only if they share percent * (x.n + y.n) / (100 + percent) of them.
     rest = F.expr(f"least(x.often, y.often) + ceil({percent} * greatest(x.n, y.n) / 100) - 1").alias("rest")
-    met = met.groupBy(F.col("x.group_key").alias("g"), F.col("y.group_key").alias("h"), rest, F.expr("x.n + y.n").alias("both"))
+    met = met.groupBy(F.col("x.no").alias("g"), F.col("y.no").alias("h"), rest, F.expr("x.n + y.n").alias("both"))
     met = met.count().where(f"(count + rest) * {100 + percent} >= {percent} * both").select("g", "h")
-    members = classes.select("group_key", "rep")
+    members = classes.join(groups.select("group_key", "no"), "group_key").select("no", "rep")
     pairs = met.join(members.toDF("g", "a"), "g").join(members.toDF("h", "b"), "h").select("a", "b")
 
     # The smaller of two linked sets has a shared shingle even earlier than its prefix ends: those are marked early.
