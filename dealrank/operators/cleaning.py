@@ -87,26 +87,21 @@ def date_parse_audit(columns: dict[str, tuple[DataFrame, list[str]]]) -> DataFra
                 F.min(parsed).alias(f"{c}__min"),
                 F.max(parsed).alias(f"{c}__max"),
             ]
-        one = df.agg(*aggs)
-        for c in cols:
-            parts.append(
-                one.select(
-                    F.lit(table_name).alias("table_name"),
-                    F.lit(c).alias("column_name"),
-                    F.col("n_rows").cast("long").alias("n_rows"),
-                    F.coalesce(F.col(f"{c}__null"), F.lit(0)).cast("long").alias("n_null"),
-                    F.col(f"{c}__parsed").cast("long").alias("n_parsed"),
-                    (
-                        F.col("n_rows")
-                        - F.coalesce(F.col(f"{c}__null"), F.lit(0))
-                        - F.col(f"{c}__parsed")
-                    )
-                    .cast("long")
-                    .alias("n_failed"),
-                    F.col(f"{c}__min").alias("min_date"),
-                    F.col(f"{c}__max").alias("max_date"),
-                )
+        n_rows = F.col("n_rows")
+        rows = [
+            F.struct(
+                F.lit(table_name).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                n_rows.alias("n_rows"),
+                F.coalesce(f"{c}__null", F.lit(0)).alias("n_null"),
+                F.col(f"{c}__parsed").alias("n_parsed"),
+                (n_rows - F.coalesce(f"{c}__null", F.lit(0)) - F.col(f"{c}__parsed")).alias("n_failed"),
+                F.col(f"{c}__min").alias("min_date"),
+                F.col(f"{c}__max").alias("max_date"),
             )
+            for c in cols
+        ]
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -174,22 +174,23 @@ def stratified_folds(
     Rows are ordered within their label by a seeded hash of (orgnr, year), so
     the assignment depends on nothing but the data and the seed.  The
     position in that order is built without a window over a whole label: the
-    hash picks one of ``n_buckets`` buckets, bucket sizes give offsets (a table
+    hash range is cut into ``n_buckets`` equal parts, their sizes give offsets (a table
     of ``2 * n_buckets`` rows), and a window partitioned by (label, bucket)
     adds the position inside the bucket.  fold = position mod n_folds.
-    ``n_buckets`` defaults to one bucket per million rows, at least 256.
+    ``n_buckets`` defaults to one part per million rows, at least 256; folds
+    are the same for any number of parts.
     """
     if n_buckets is None:
         n_buckets = max(MIN_FOLD_BUCKETS, -(-table.count() // ROWS_PER_FOLD_BUCKET))
     h = F.xxhash64(F.lit(seed), F.col("orgnr"), F.col("year"))
     keyed = table.select("orgnr", "year", F.col(label).alias(label)).withColumns(
-        {"_h": h, "_b": F.pmod(h, F.lit(n_buckets)).cast("int")}
+        {"_h": h, "_b": F.floor((h / F.lit(2.0**64) + 0.5) * n_buckets).cast("int")}
     )
     sizes = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(label, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     inside = Window.partitionBy(label, "_b").orderBy("_h", "orgnr", "year")
-    positioned = keyed.join(F.broadcast(offsets), [label, "_b"]).withColumn(
+    positioned = keyed.join(offsets, [label, "_b"]).withColumn(
         "_pos", F.col("_off") + F.row_number().over(inside) - 1
     )
     return positioned.select(

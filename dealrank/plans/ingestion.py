@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealrank.operators import matching
-from dealrank.session import output_path
+from dealrank.session import run_path
 from dealrank.sources import workbooks
 from dealrank.sources.tables import DEAL_WORKBOOKS, REGISTRY, read_table, write_and_reload
 
@@ -21,15 +21,15 @@ def decoded_inbox(files: DataFrame, folder: str = "inbox", out: str | None = Non
     """Decode the selected workbooks once and return the written records (rows and file statuses)."""
     spark = files.sparkSession
     decoded = workbooks.decode_workbooks(workbooks.selected_files(files, folder))
-    return write_and_reload(decoded, out or output_path(spark, "inbox_decoded"))
+    return write_and_reload(decoded, out or run_path(spark, "inbox_decoded"))
 
 
 def combine_workbooks(files: DataFrame, folder: str = "inbox", out: str | None = None) -> DataFrame:
-    """The combined deal table of an inbox, written (replacing) to ``out`` and read back."""
+    """The combined deal table of an inbox, written to ``out`` (a new folder by default) and read back."""
     spark = files.sparkSession
     decoded = decoded_inbox(files, folder)
     combined = workbooks.combined_rows(decoded, workbooks.header_names(decoded))
-    return write_and_reload(combined, out or output_path(spark, "combined_deals"))
+    return write_and_reload(combined, out or run_path(spark, "combined_deals"))
 
 
 def combine_deal_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +46,4 @@ def workbooks_to_enriched_deals(spark: SparkSession, data_dir: str, out: str | N
     """Combine the inbox, then attach registry orgnrs to every combined row; both tables are written."""
     combined = combine_workbooks(read_table(spark, data_dir, DEAL_WORKBOOKS))
     enriched = matching.attach_registry_orgnr(combined, read_table(spark, data_dir, REGISTRY))
-    return write_and_reload(enriched, out or output_path(spark, "enriched_combined_deals"))
+    return write_and_reload(enriched, out or run_path(spark, "enriched_combined_deals"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dealrank.functions.numeric import ranking_score
 from dealrank.operators import evaluation, models, search, training
-from dealrank.session import output_path
+from dealrank.session import output_path, run_path
 from dealrank.sources.tables import DEAL_TRAINING, read_table, write_and_reload, write_small_csv
 
 log = logging.getLogger("dealrank")
@@ -121,8 +121,9 @@ def _fitted(table: DataFrame, settings: models.TreeSettings) -> tuple[DataFrame,
 def _write_leads(lead_list: DataFrame, name: str) -> DataFrame:
     """Write the lead list as one CSV (replacing an earlier one) and as Parquet; return the Parquet table."""
     spark = lead_list.sparkSession
-    table = write_and_reload(lead_list, output_path(spark, "leads", name))
-    write_small_csv(table.orderBy("rank"), output_path(spark, "leads", f"{name}_csv"))
+    folder = run_path(spark, f"leads/{name}")
+    table = write_and_reload(lead_list, f"{folder}/table")
+    write_small_csv(table.orderBy("rank"), f"{folder}/csv")
     return table
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dealrank.functions.text import legal_base_name, strip
 from dealrank.operators import cleaning, matching, panel
-from dealrank.session import output_path
+from dealrank.session import output_path, run_path
 from dealrank.sources.tables import (
     BOARD_CHANGES,
     COMPANIES,
@@ -106,9 +106,9 @@ def registry_name_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_registry_orgnr(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Deals with registry orgnrs, written (replacing) to ``out`` and read back."""
+    """Deals with registry orgnrs, written to ``out`` (a new folder by default) and read back."""
     enriched = matching.attach_registry_orgnr(read_table(spark, data_dir, DEALS), read_table(spark, data_dir, REGISTRY))
-    return write_and_reload(enriched, out or output_path(spark, "enriched_deals"))
+    return write_and_reload(enriched, out or run_path(spark, "enriched_deals"))
 
 
 def registry_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +306,7 @@ def training_set_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_training_set(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Build, report on and write (replacing) the training table; returns the written table.
+    """Build, report on and write the training table; returns the written table.
 
     The report (match rates, and company rows and company-years removed as
     repeats of an orgnr) is logged and written as a one-row table to
@@ -317,7 +317,7 @@ def build_training_set(spark: SparkSession, data_dir: str, out: str | None = Non
     board = board_changes(spark, data_dir)
     comp = cleaning.company_master(companies)
     # The matches feed both the report and the table, so they are computed and written once.
-    best = write_and_reload(matching.fuzzy_best_match(deals, comp), output_path(spark, "best_matches"))
+    best = write_and_reload(matching.fuzzy_best_match(deals, comp), run_path(spark, "best_matches"))
     rates = matching.match_rate_report(deals, best, matching.company_deals(deals, best))
     n_years = len({year for _, year, _, _ in panel.metric_headers(companies.columns)})
     repeats = companies.where(F.col("orgnr").isNotNull()).agg(
@@ -331,4 +331,4 @@ def build_training_set(spark: SparkSession, data_dir: str, out: str | None = Non
     ).first()
     log.info("training set report: %s", report.asDict() if report else {})
     table = training_set(companies, deals, board, best=best)
-    return write_and_reload(table, out or output_path(spark, "training_set"))
+    return write_and_reload(table, out or run_path(spark, "training_set"))

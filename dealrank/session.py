@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -86,6 +87,11 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+def run_path(spark: SparkSession, name: str) -> str:
+    """A new folder path for one run of a job, so that tables of earlier runs stay readable."""
+    return output_path(spark, name, uuid.uuid4().hex)
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path below the work folder, e.g. ``output_path(spark, "leads", "forest")``."""
     return os.path.join(work_dir(spark), *parts)

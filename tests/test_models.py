@@ -103,7 +103,7 @@ def test_stratified_folds_are_balanced_and_stable(spark, sf_mid):
     for r in folds.groupBy("deal_next_year", "fold").count().collect():
         sizes.setdefault(r.deal_next_year, []).append(r["count"])
     assert all(max(v) - min(v) <= 1 and len(v) == 3 for v in sizes.values() if sum(v) >= 3)
-    again = training.stratified_folds(train.repartition(7))
+    again = training.stratified_folds(train.repartition(7), n_buckets=7)
     a = sorted(tuple(r) for r in folds.collect())
     b = sorted(tuple(r) for r in again.collect())
     assert a == b and len(a) == train.count()

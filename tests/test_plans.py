@@ -28,3 +28,15 @@ def test_name_paths_do_not_read_account_columns(spark, sf_small):
     plan = _plan(preparation.shared_company_keys(spark, sf_small))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("revenue_" not in s for s in schemas)
+
+
+def test_results_outlive_later_runs(spark, sf_small, odd_dir):
+    first = preparation.attach_registry_orgnr(spark, sf_small)
+    n = spark.read.parquet(f"{sf_small}/deals.parquet").count()
+    second = preparation.attach_registry_orgnr(spark, odd_dir)
+    assert first.count() == n
+    assert second.count() == spark.read.parquet(f"{odd_dir}/deals.parquet").count()
+
+
+def test_date_audit_reads_each_table_once(spark, sf_small):
+    assert _plan(preparation.date_parse_audit(spark, sf_small)).count("FileScan parquet") == 2
