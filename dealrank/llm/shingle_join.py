@@ -215,27 +215,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, "text", k))
     schema = "id long, n long, set_key binary, group_key long, rare array<long>, often array<long>"
-    signed = written(docs.mapInArrow(_signatures(k, percent, frequent), schema), "signatures")
+    signed = docs.mapInArrow(_signatures(k, percent, frequent), schema).withColumn("row", F.monotonically_increasing_id())
+    signed = written(signed, "signatures")
     filled = signed.where("id IS NOT NULL AND n > 0")
 
-    # Equal sets are one class, named by its smallest id; equal sizes and prefixes are one group.
+    # Equal sets are one class, named by its smallest id; equal sizes and prefixes are one group, numbered by its first row.
     classes = filled.groupBy("set_key").agg(F.min("id").alias("rep"), F.first("group_key").alias("group_key"), F.first("n").alias("n"))
     classes = written(classes, "classes")
-    groups = filled.groupBy("group_key").agg(F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("often").alias("often"))
-    groups = written(groups.withColumn("no", F.monotonically_increasing_id()), "groups")
-    rare = groups.select(F.explode("rare").alias("shingle"), "no", "n", F.size("often").alias("often"))
+    groups = filled.groupBy("group_key")
+    number = F.min("row").alias("no")
+    rare = groups.agg(number, F.first("n").alias("n"), F.first("rare").alias("rare"), F.first(F.size("often")).alias("often"))
+    rare = rare.select(F.explode("rare").alias("shingle"), "no", "n", "often")
     close = F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
     met = rare.alias("x").join(rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.no") < F.col("y.no")) & close)
     # Sets of x.n and y.n shingles link only if they share percent * (x.n + y.n) / (100 + percent) of them.
     rest = F.expr(f"least(x.often, y.often) + ceil({percent} * greatest(x.n, y.n) / 100) - 1").alias("rest")
     met = met.groupBy(F.col("x.no").alias("g"), F.col("y.no").alias("h"), rest, F.expr("x.n + y.n").alias("both"))
     met = met.count().where(f"(count + rest) * {100 + percent} >= {percent} * both").select("g", "h")
-    members = classes.join(groups.select("group_key", "no"), "group_key").select("no", "rep")
+    members = classes.join(groups.agg(number), "group_key").select("no", "rep")
     pairs = met.join(members.toDF("g", "a"), "g").join(members.toDF("h", "b"), "h").select("a", "b")
 
     # The smaller of two linked sets has a shared shingle even earlier than its prefix ends: those are marked early.
-    early = F.expr(f"pos + size(rare) <= n - ceil(2 * {percent} * n / {100 + percent})").alias("early")
-    often = groups.select("group_key", "n", "rare", F.posexplode("often").alias("pos", "key")).select("group_key", "key", early)
+    early = F.expr(f"pos + rare <= n - ceil(2 * {percent} * n / {100 + percent})").alias("early")
+    often = groups.agg(F.first("n").alias("n"), F.first(F.size("rare")).alias("rare"), F.first("often").alias("often"))
+    often = often.select("group_key", "n", "rare", F.posexplode("often").alias("pos", "key")).select("group_key", "key", early)
     keyed = often.join(classes.select("group_key", "rep", "n"), "group_key").select("key", "rep", "n", "early")
     keyed = written(keyed.unionByName(classes.select(F.col("group_key").alias("key"), "rep", "n", F.lit(True).alias("early"))), "frequent-keys")
     may_link = close & F.expr("x.n >= y.n AND y.early OR x.n <= y.n AND x.early")
