@@ -7,8 +7,10 @@ Linked sets then share a shingle within their *prefixes*, the first
 shingle are compared.  Texts of equal size and equal prefix form one group and
 enter the join once.  Pairs of groups are filtered by size and by how many
 prefix shingles they share: beyond the prefixes two sets can share no more than
-what is left of them.  Pairs that pass are expanded to their members, and every
-pair of members is verified on its whole sets.
+what is left of them.  Pairs that pass are expanded to their members.  Each member has a
+bitmap of its shingles: a bit that only one of two members has stands for a
+shingle that the other lacks, which rules out most pairs.  The others are
+verified on their whole sets.
 
 Frequent prefix shingles (and groups) would pair all their texts with each
 other.  There each text is first verified against the key's smallest text only.
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealrank.llm.bytewords import shingle_sets
@@ -41,6 +43,8 @@ BLOCK = 256
 SENT_BYTES = 6
 #: Low bits of a hash that the search for pairs leaves out, to move less; two shingles taken for one only add a pair to verify.
 UNUSED_BITS = np.uint64(16)
+#: Bits of each text's bitmap.
+BITMAP_BITS = 512
 #: A shingle in this many texts is frequent.
 FREQUENT = 64
 #: The most frequent shingles that every task is told of (16 bytes each); the rest keep their place in the order.
@@ -85,7 +89,7 @@ def _signatures(k: int, percent: int, frequent) -> object:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = frequent.value
         for batch in batches:
-            n, sets, groups, rare, often = [], [], [], [], []
+            n, sets, groups, rare, often, bitmaps = [], [], [], [], [], []
             for _, shingles in shingle_sets(batch.column(1), k):
                 size = len(shingles)
                 n.append(size)
@@ -93,6 +97,7 @@ def _signatures(k: int, percent: int, frequent) -> object:
                 groups.append(None)
                 rare.append(None)
                 often.append(None)
+                bitmaps.append(None)
                 if not size:
                     continue
                 want = prefix_length(size, percent)
@@ -109,10 +114,13 @@ def _signatures(k: int, percent: int, frequent) -> object:
                     key = int((head * weights[: len(head)]).sum()) + size & (1 << 64) - 1
                 sets[-1] = b"".join(x.to_bytes(8, "little") for x in (*whole, size))
                 groups[-1] = key - (1 << 64) if key >> 63 else key
+                bits = np.zeros(BITMAP_BITS, np.uint8)
+                bits[short % np.uint64(BITMAP_BITS)] = 1
+                bitmaps[-1] = np.packbits(bits).view(np.int64)
                 rare[-1], often[-1] = (first >> UNUSED_BITS).view(np.int64), (last >> UNUSED_BITS).view(np.int64)
             arrays = [batch.column(0), pa.array(n, pa.int64()), pa.array(sets, pa.binary()), pa.array(groups, pa.int64())]
-            arrays += [pa.array(x, pa.list_(pa.int64())) for x in (rare, often)]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", "n", "set_key", "group_key", "rare", "often"])
+            arrays += [pa.array(x, pa.list_(pa.int64())) for x in (rare, often, bitmaps)]
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "n", "set_key", "group_key", "rare", "often", "bitmap"])
 
     return sign
 
@@ -202,6 +210,13 @@ def links_in_blocks(docs: DataFrame, families: DataFrame, k: int, percent: int)
     return placed.join(sets, "id").groupBy("family", "i", "j").applyInArrow(lambda table: _linked(table, percent), "a long, b long")
 
 
+def may_reach(percent: int) -> Column:
+    """Whether ``x`` and ``y``, each with size ``n`` and ``bitmap``, can be similar enough by their bitmaps."""
+    lacks = "aggregate(zip_with({0}.bitmap, {1}.bitmap, (p, q) -> bit_count(p & ~q)), 0, (total, bits) -> total + bits)"
+    shared = f"least(x.n - {lacks.format('x', 'y')}, y.n - {lacks.format('y', 'x')})"
+    return F.expr(f"{shared} * {100 + percent} >= {percent} * (x.n + y.n)")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
@@ -214,14 +229,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ship_package(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, "text", k))
-    schema = "id long, n long, set_key binary, group_key long, rare array<long>, often array<long>"
+    schema = "id long, n long, set_key binary, group_key long, rare array<long>, often array<long>, bitmap array<long>"
     signed = docs.mapInArrow(_signatures(k, percent, frequent), schema).withColumn("row", F.monotonically_increasing_id())
     signed = written(signed, "signatures")
     filled = signed.where("id IS NOT NULL AND n > 0")
 
     # Equal sets are one class, named by its smallest id; equal sizes and prefixes are one group, numbered by its first row.
-    classes = filled.groupBy("set_key").agg(F.min("id").alias("rep"), F.first("group_key").alias("group_key"), F.first("n").alias("n"))
-    classes = written(classes, "classes")
+    first = [F.first(c).alias(c) for c in ("group_key", "n", "bitmap")]
+    classes = written(filled.groupBy("set_key").agg(F.min("id").alias("rep"), *first), "classes")
     groups = filled.groupBy("group_key")
     number = F.min("row").alias("no")
     rare = groups.agg(number, F.first("n").alias("n"), F.first("rare").alias("rare"), F.first(F.size("often")).alias("often"))
@@ -232,8 +247,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rest = F.expr(f"least(x.often, y.often) + ceil({percent} * greatest(x.n, y.n) / 100) - 1").alias("rest")
     met = met.groupBy(F.col("x.no").alias("g"), F.col("y.no").alias("h"), rest, F.expr("x.n + y.n").alias("both"))
     met = met.count().where(f"(count + rest) * {100 + percent} >= {percent} * both").select("g", "h")
-    members = classes.join(groups.agg(number), "group_key").select("no", "rep")
-    pairs = met.join(members.toDF("g", "a"), "g").join(members.toDF("h", "b"), "h").select("a", "b")
+    members = classes.join(groups.agg(number), "group_key")
+    members = [members.select(F.col("no").alias(g), F.struct("rep", "n", "bitmap").alias(c)) for g, c in ("gx", "hy")]
+    pairs = met.join(members[0], "g").join(members[1], "h")
+    pairs = pairs.where(may_reach(percent)).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
 
     # The smaller of two linked sets has a shared shingle even earlier than its prefix ends: those are marked early.
     early = F.expr(f"pos + rare <= n - ceil(2 * {percent} * n / {100 + percent})").alias("early")
