@@ -9,12 +9,17 @@ table all read the written records instead of decoding the files again.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dealrank.operators import matching
+from dealrank.operators import deal_reports, matching
 from dealrank.session import run_path
 from dealrank.sources import workbooks
-from dealrank.sources.tables import DEAL_WORKBOOKS, REGISTRY, read_table, write_and_reload
+from dealrank.sources.tables import DEAL_WORKBOOKS, DEALS, REGISTRY, read_table, write_and_reload
+
+log = logging.getLogger("dealrank")
 
 
 def decoded_inbox(files: DataFrame, folder: str = "inbox", out: str | None = None) -> DataFrame:
@@ -47,3 +52,13 @@ def workbooks_to_enriched_deals(spark: SparkSession, data_dir: str, out: str | N
     combined = combine_workbooks(read_table(spark, data_dir, DEAL_WORKBOOKS))
     enriched = matching.attach_registry_orgnr(combined, read_table(spark, data_dir, REGISTRY))
     return write_and_reload(enriched, out or run_path(spark, "enriched_combined_deals"))
+
+
+def merged_deal_list(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The deal list and the inbox workbooks as one written table, with deals that were listed before marked."""
+    inbox = combine_workbooks(read_table(spark, data_dir, DEAL_WORKBOOKS))
+    merged = deal_reports.merged_deal_list(read_table(spark, data_dir, DEALS), inbox)
+    merged = write_and_reload(merged, out or run_path(spark, "merged_deals"))
+    rows, repeats = merged.agg(F.count("*"), F.count_if("is_repeat")).first()
+    log.info("merged deal list: %d rows, %d of them repeats", rows, repeats)
+    return merged

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealrank.functions.text import legal_base_name, strip
-from dealrank.operators import cleaning, matching, panel
+from dealrank.operators import cleaning, deal_reports, matching, panel
 from dealrank.session import output_path, run_path
 from dealrank.sources.tables import (
     BOARD_CHANGES,
     COMPANIES,
     DEALS,
     REGISTRY,
+    REVIEWED_LINKS,
     read_table,
     write_and_reload,
 )
@@ -184,6 +185,18 @@ def earliest_deal_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.earliest_deal_per_company(company_deals(spark, data_dir))
 
 
+def industry_deal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Targets, deal values and the busiest acquirer per industry and year."""
+    matched = company_deals(spark, data_dir)
+    return deal_reports.industry_deal_report(master(spark, data_dir), matched, read_table(spark, data_dir, DEALS))
+
+
+def match_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the name match on reviewed deals, for score cutoffs from 90 to 100."""
+    deals, _, matched = _matched(spark, data_dir)
+    return deal_reports.match_quality_report(deals, matched, read_table(spark, data_dir, REVIEWED_LINKS))
+
+
 # --- panel ------------------------------------------------------------------------------------
 
 

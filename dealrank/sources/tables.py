@@ -18,6 +18,7 @@ BOARD_CHANGES = "board_changes"
 REGISTRY = "registry"
 DEAL_WORKBOOKS = "deal_workbooks"
 DEAL_TRAINING = "deal_training"
+REVIEWED_LINKS = "reviewed_links"
 
 
 def table_path(folder: str, name: str) -> str:
