@@ -33,7 +33,7 @@ from dealrank.llm.components import connected_components
 from dealrank.llm.storage import rows_with_keys, written
 from dealrank.session import ship_package
 
-#: Long texts count their shingles up to this hash, 5/16 of the range, within which their prefixes lie.
+#: Long texts count their shingles up to this hash, 5/16 of the range, within which most prefixes lie; ``late_frequent`` counts those beyond.
 COUNTED_BELOW = 5 << 60
 #: Texts with fewer shingles count all of them, as a few frequent ones can fill a good part of a short text.
 SHORT_TEXT = 256
@@ -47,7 +47,7 @@ UNUSED_BITS = np.uint64(16)
 BITMAP_BITS = 512
 #: A shingle in this many texts is frequent.
 FREQUENT = 64
-#: The most frequent shingles that every task is told of (16 bytes each); the rest keep their place in the order.
+#: The most frequent shingles that every task is told of (16 bytes each); the rest keep their place in the order and are found by ``late_frequent``.
 MAX_FREQUENT = 1 << 20
 
 
@@ -159,6 +159,21 @@ def _similar(percent: int):
     return similar
 
 
+def late_frequent(signed: DataFrame, counted: bool, percent: int) -> DataFrame:
+    """``(group_key, key, early)`` for frequent shingles among the ``rare`` ones of prefixes.
+
+    With ``counted``, all shingles below ``COUNTED_BELOW`` are known to be rare.  The prefix of a
+    text made mostly of frequent shingles reaches beyond that.
+    """
+    lowest = COUNTED_BELOW >> int(UNUSED_BITS) if counted else 0
+    found = signed.select(F.explode(F.filter("rare", lambda shingle: shingle >= lowest)).alias("key"))
+    found = written(found.groupBy("key").count().where(F.col("count") >= FREQUENT).select("key"), "late-frequent")
+    held = signed.where(F.exists("rare", lambda shingle: shingle >= lowest)).select("group_key", "n", F.posexplode("rare").alias("pos", "key"))
+    early = F.expr(f"pos <= n - ceil(2 * {percent} * n / {100 + percent})").alias("early")
+    held = held.where(F.col("key") >= lowest).join(found, "key").select("group_key", "key", early)
+    return written(held.groupBy("group_key", "key").agg(F.max("early").alias("early")), "late-keys")
+
+
 def verified_links(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose texts in ``docs(id, text)`` reach the similarity, compared on whole sets."""
     ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
@@ -239,7 +254,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = written(filled.groupBy("set_key").agg(F.min("id").alias("rep"), *first), "classes")
     groups = filled.groupBy("group_key")
     number = F.min("row").alias("no")
+    late = late_frequent(filled, len(frequent.value) < MAX_FREQUENT, percent)
     rare = groups.agg(number, F.first("n").alias("n"), F.first("rare").alias("rare"), F.first(F.size("often")).alias("often"))
+    rare = rare.join(written(late.groupBy("group_key").agg(F.collect_list("key").alias("late")), "late-lists"), "group_key", "left")
+    plain = F.when(F.col("late").isNull(), F.col("rare")).otherwise(F.filter("rare", lambda shingle: ~F.array_contains("late", shingle)))
+    rare = rare.select("no", "n", (F.col("often") + F.size("rare") - F.size(plain)).alias("often"), plain.alias("rare"))
     rare = rare.select(F.explode("rare").alias("shingle"), "no", "n", "often")
     close = F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
     met = rare.alias("x").join(rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.no") < F.col("y.no")) & close)
@@ -256,6 +275,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     early = F.expr(f"pos + rare <= n - ceil(2 * {percent} * n / {100 + percent})").alias("early")
     often = groups.agg(F.first("n").alias("n"), F.first(F.size("rare")).alias("rare"), F.first("often").alias("often"))
     often = often.select("group_key", "n", "rare", F.posexplode("often").alias("pos", "key")).select("group_key", "key", early)
+    often = often.unionByName(late)
     keyed = often.join(classes.select("group_key", "rep", "n"), "group_key").select("key", "rep", "n", "early")
     keyed = written(keyed.unionByName(classes.select(F.col("group_key").alias("key"), "rep", "n", F.lit(True).alias("early"))), "frequent-keys")
     may_link = close & F.expr("x.n >= y.n AND y.early OR x.n <= y.n AND x.early")

@@ -19,6 +19,7 @@ from dealrank.llm.quality import score_quality
 from dealrank.llm.repeated_passages import repeated_passages
 from dealrank.llm.sequence_packing import Encoder, pack_sequences, windows_within
 from dealrank.llm.shingle_join import near_duplicates
+from dealrank.llm.storage import written
 from dealrank.llm.url_rules import judge_urls
 
 SCHEMA = "doc_id long, text string, n long, id string, component string"
@@ -94,6 +95,31 @@ def test_a_large_family_is_connected_without_listing_its_pairs(spark):
     assert got == expected
 
 
+def test_a_large_family_of_long_texts_is_not_paired_with_itself(spark, monkeypatch):
+    """Invented near copies, each with several hundred shingles."""
+    rng = np.random.default_rng(2)
+    core = [f"c{i}" for i in range(600)]
+    rows = []
+    for i in range(200):
+        own = list(core)
+        for at in rng.integers(0, 600, 3):
+            own[at] = f"x{i}-{at}"
+        rows.append((i, " ".join(own), 1, "x", None))
+    counts = {}
+
+    def counted(df, name):
+        out = written(df, name)
+        counts[name] = out.count()
+        return out
+
+    monkeypatch.setattr("dealrank.llm.shingle_join.written", counted)
+    for most in (1 << 20, 8):
+        monkeypatch.setattr("dealrank.llm.shingle_join.MAX_FREQUENT", most)
+        assert {r.component_id for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()} == {0}
+        # There are 19,900 pairs; only those that share a shingle held by few prefixes are listed.
+        assert counts["pairs"] < 2000
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
