@@ -1,12 +1,13 @@
 """Cleaning of a document table into packed training sequences, stage by stage.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame; its
-result is written before the next stage reads it.
+result is written before the next stage reads it.  The first stage numbers the
+rows, and later ones decide by that number, as ids may repeat or be missing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealrank.llm.block_names import exact_duplicates
@@ -19,28 +20,41 @@ from dealrank.llm.storage import written
 from dealrank.sources.tables import read_table
 
 
+#: The column with a row's number.
+ROW = "row_no"
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    scores = score_quality(docs, read_table(spark, data_dir, "labels"), keep_columns=True)
-    return scores.where("predicted = 1").select(docs.columns)
+    """Documents that the quality classifier accepts, with their row numbers."""
+    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    scores = score_quality(rows, read_table(spark, data_dir, "labels"), keep_columns=True)
+    return scores.where("predicted = 1").select(rows.columns)
+
+
+def _one_of_each(docs: DataFrame, classes: DataFrame, *order: Column) -> DataFrame:
+    """One row of each class in ``classes(row_no, class)``: the first by ``order``, then by id, a null id last."""
+    place = F.struct(*order, F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW).alias("place")
+    rows = written(docs.select(ROW, place).join(classes, ROW), "classes")
+    first = rows.groupBy("class").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    extra = rows.join(first, "class").where(f"{ROW} <> first.{ROW}").select(ROW)
+    return docs.join(extra, ROW, "left_anti").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each set of exact copies."""
-    found = exact_duplicates(docs)
-    return docs.join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each set of exact copies, the longest with its white space."""
+    found = exact_duplicates(docs, ROW).select(ROW, F.col("keep_id").alias("class"))
+    return _one_of_each(docs, found, (-F.coalesce(F.length("text"), F.lit(0))).alias("short"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each class of near duplicates."""
-    found = near_duplicates(docs)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _one_of_each(docs, near_duplicates(docs, ROW).select(ROW, F.col("component_id").alias("class")))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = contaminated_documents(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    found = contaminated_documents(docs, read_table(spark, data_dir, "benchmark"), ROW)
+    return docs.join(found.select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
