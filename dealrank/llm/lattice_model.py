@@ -280,7 +280,8 @@ def score_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_c
                 row = np.repeat(np.arange(stop - at), np.diff(found.first))
                 again = earlier(row, own)
                 known, base, score = (v[place[hit]] for v in values)
-                score = np.log10(MEMORY * 10**score + again[hit])
+                # A long word's probability may be below the smallest double, so it stays a logarithm.
+                score = np.where(again[hit] > 0, np.log10(MEMORY * 10**score + np.maximum(again[hit], 1)), score + np.log10(MEMORY))
                 known, base, score = (np.bincount(row[hit], v, stop - at) for v in (known, base, score))
                 left = np.append(0, np.cumsum(np.bincount(row[~hit], minlength=stop - at)))
                 rare = pa.StructArray.from_arrays([pa.array(own[~hit]), pa.array(again[~hit])], ["word", "earlier"])

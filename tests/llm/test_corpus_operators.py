@@ -267,6 +267,16 @@ def test_text_scores(docs, texts, empty):
     assert score_texts(empty, path).count() == 0
 
 
+def test_a_long_unseen_word_has_a_finite_score(spark):
+    """The word is made up; the text with it is held out from training."""
+    held = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 5 == 1)
+    odd = "".join(np.random.default_rng(4).choice(list("qxzjk0123456789"), 3000))
+    rows = [(i, f"{odd} a {odd}" if i == held else "a b c") for i in range(held + 3)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scores = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), path).collect()}
+    assert np.isfinite(list(scores.values())).all() and scores[held] < -308
+
+
 def test_quality_is_learned(spark, empty):
     """Invented good texts mix words; bad ones shout or repeat themselves."""
     rng = np.random.default_rng(3)
