@@ -15,6 +15,8 @@ from dealrank.llm.quality import score_quality
 from dealrank.llm.repeated_passages import repeated_passages
 from dealrank.llm.sequence_packing import pack_sequences
 from dealrank.llm.shingle_join import near_duplicates
+from dealrank.llm.source_terms import source_divergence
+from dealrank.llm.token_links import token_links
 from dealrank.llm.url_rules import judge_urls
 from dealrank.sources.tables import read_table
 
@@ -69,6 +71,16 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_pieces(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
+def source_term_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each apart."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def document_token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    return token_links(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
 #: Hosts with the beginning of a path, and what becomes of the pages below it.
 SITE_RULES = [
     ("com", "/", "allow"),
