@@ -17,6 +17,7 @@ from dealrank.llm.sequence_packing import pack_sequences
 from dealrank.llm.shingle_join import near_duplicates
 from dealrank.llm.source_terms import source_divergence
 from dealrank.llm.token_links import token_links
+from dealrank.llm.toxicity import score_toxicity
 from dealrank.llm.url_rules import judge_urls
 from dealrank.sources.tables import read_table
 
@@ -81,6 +82,11 @@ def document_token_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_links(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from two thirds of the labelled ones."""
+    return score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
 #: Hosts with the beginning of a path, and what becomes of the pages below it.
 SITE_RULES = [
     ("com", "/", "allow"),
