@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -32,7 +33,7 @@ from dealrank.session import ship_package
 
 #: Links that are sent to every task at most.
 MAX_FREQUENT = 1 << 20
-#: Words that a worker remembers; then it starts anew.
+#: Words that a worker remembers, beside those of one part of a text; then it starts anew.
 MAX_WORDS = 1 << 18
 #: Characters of a long text that are aligned at once.
 PART = 1 << 20
@@ -76,23 +77,49 @@ class Aligner:
         ]
         self.known: dict[str, tuple | None] = {}
 
-    def word(self, word: str) -> tuple[int, int, int, str, bytes] | None:
-        """Tokens of both kinds, groups, the groups as text and the links of a space and ``word``; None if bytes are lost."""
-        x, y = self.first(" " + word), self.second(word)
+    def align(self, words: list[str]) -> bool:
+        """Remember tokens of both kinds, groups, the groups as text and the links of each word; False if bytes are lost.
+
+        The words are read as one text, a space before each.  All but the last
+        must end with a sign that is not white space.
+        """
+        text = " ".join(words)
+        x, y = self.first(" " + text), self.second(text)
         x_bytes, y_bytes = [self.first_bytes[i] for i in x], [self.second_bytes[i] for i in y]
-        if not b"".join(x_bytes) == b"".join(y_bytes) == (" " + word).encode():
-            return None
+        if not b"".join(x_bytes) == b"".join(y_bytes) == (" " + text).encode():
+            return False
         x_ends, y_ends = list(accumulate(map(len, x_bytes))), list(accumulate(map(len, y_bytes)))
         x_at, y_at = {end: i for i, end in enumerate(x_ends, 1)}, {end: i for i, end in enumerate(y_ends, 1)}
-        groups, links, i, j = [], [], 0, 0
-        for end in sorted(x_at.keys() & y_at.keys()):
-            groups.append(f"{','.join(map(str, x[i : x_at[end]]))}|{','.join(map(str, y[j : y_at[end]]))}")
-            while i < x_at[end]:
+        stops = zip(words, accumulate(len(w.encode()) + 1 for w in words))
+        word, stop = next(stops)
+        groups, links, i, j, x_from, y_from = [], [], 0, 0, 0, 0
+        common, x_names, y_names = sorted(x_at.keys() & y_at.keys()), list(map(str, x)), list(map(str, y))
+        for end, x_to, y_to in zip(common, map(x_at.__getitem__, common), map(y_at.__getitem__, common)):
+            if x_to - i == 1 == y_to - j:  # most groups
                 links.append(x[i] * BASE + y[j])
-                x_end, y_end = x_ends[i], y_ends[j]
-                i += x_end <= y_end
-                j += y_end <= x_end
-        return len(x), len(y), len(groups), ";".join(groups), np.array(links, np.int64).tobytes()
+                groups.append(x_names[i] + "|" + y_names[j])
+                i, j = x_to, y_to
+            else:
+                groups.append(",".join(x_names[i:x_to]) + "|" + ",".join(y_names[j:y_to]))
+                while i < x_to:
+                    links.append(x[i] * BASE + y[j])
+                    x_end, y_end = x_ends[i], y_ends[j]
+                    i += x_end <= y_end
+                    j += y_end <= x_end
+            if end == stop:
+                self.known[word] = i - x_from, j - y_from, len(groups), ";".join(groups), array("q", links).tobytes()
+                groups, links, x_from, y_from = [], [], i, j
+                word, stop = next(stops, ("", -1))
+        return True
+
+    def learn(self, words: set[str]) -> None:
+        """Align new words, all at once where that changes none of their tokens."""
+        together = [w for w in words if not w[-1:].isspace()]
+        if together and not self.align(together):
+            together = []
+        for word in words.difference(together):
+            if not self.align([word]):
+                self.known[word] = None
 
     def text(self, text: str) -> tuple[list[int], str, np.ndarray, np.ndarray]:
         """Counts of tokens, groups and links, the digest of the groups, and the distinct links with their counts."""
@@ -100,18 +127,17 @@ class Aligner:
         while at < len(text):
             cut = _CUT.search(text, at + PART)
             end = cut.start() if cut else len(text)
-            words = []
-            for word in _CUT.split(text[at:end]):
-                if word not in self.known:
-                    if len(self.known) >= MAX_WORDS:
-                        self.known.clear()
-                    self.known[word] = self.word(word)
-                words.append(self.known[word])
+            words = _CUT.split(text[at:end])
+            if len(self.known) >= MAX_WORDS:
+                self.known.clear()
+            self.learn({w for w in words if w not in self.known})
+            words = [self.known[w] for w in words]
             if None in words:
                 return _NOTHING
-            digest.update((";" * (at > 0) + ";".join([w[3] for w in words])).encode())
-            counts += [sum(w[k] for w in words) for k in range(3)]
-            found.append(np.unique(np.frombuffer(b"".join([w[4] for w in words]), np.int64), return_counts=True))
+            *numbers, groups, links = zip(*words)
+            digest.update((";" * (at > 0) + ";".join(groups)).encode())
+            counts += list(map(sum, numbers))
+            found.append(np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True))
             at = end + 1
         if not found:
             return _NOTHING
