@@ -52,9 +52,9 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def read_words(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of some texts by table row, with their trigram rows, and the place of each text's words among them.
+    """Distinct words of some texts by hash, with their trigram rows, and the place of each text's words among them.
 
-    Returns word rows, trigram rows, the first trigram of each distinct word
+    Returns hashes, trigram rows, the first trigram of each distinct word
     (with the total at the end), the distinct word of each word, and the first
     word of each text (with the total at the end).  A word has a trigram at
     each of its bytes: that byte and its neighbours, blank beyond the word.
@@ -70,7 +70,18 @@ def read_words(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     before[begin[:-1][lengths > 0]] = 0
     after[begin[1:][lengths > 0] - 1] = 0
     grams = mix(value + before * np.uint64(3) + after * np.uint64(7)) & np.uint64(GRAM_ROWS - 1)
-    return (distinct & np.uint64(WORD_ROWS - 1)).astype(np.int64), grams.astype(np.int64), begin, place, words.first
+    return distinct, grams.astype(np.int32), begin, place, words.first
+
+
+def word_rows(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(WORD_ROWS - 1)).astype(np.int64)
+
+
+def spans_of(own: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the trigrams of the words ``own``, one word after the other, and where each word's begin (with the total)."""
+    spans = np.diff(begin)[own]
+    edges = np.append(0, np.cumsum(spans))
+    return np.arange(edges[-1]) + np.repeat(begin[own] - edges[:-1], spans), edges
 
 
 def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,12 +122,14 @@ class Network:
             "offset": np.zeros(1, np.float32),
         }
 
-    def vectors(self, rows: np.ndarray, grams: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    def vectors(self, hashes: np.ndarray, grams: np.ndarray, begin: np.ndarray) -> np.ndarray:
         """Input vectors of distinct words."""
-        if not len(rows):
-            return np.zeros((0, DIMENSIONS), np.float32)
-        own = np.add.reduceat(self.w["grams"][grams], begin[:-1]) / np.diff(begin)[:, None]
-        return self.w["words"][rows] + own.astype(np.float32)
+        out = self.w["words"][word_rows(hashes)]
+        for at in range(0, len(hashes), 1 << 14):
+            edges = begin[at : at + (1 << 14) + 1]
+            own = np.add.reduceat(self.w["grams"][grams[edges[0] : edges[-1]]], edges[:-1] - edges[0])
+            out[at : at + (1 << 14)] += own / np.diff(edges)[:, None].astype(np.float32)
+        return out
 
     def states(self, x: np.ndarray, inside: np.ndarray, kept: list | None = None) -> np.ndarray:
         """Hidden states ``[step, unit, window]`` of both directions for input vectors ``x[step, window, d]``.
@@ -213,12 +226,33 @@ def _table_gradient(rows: np.ndarray, grads: np.ndarray) -> tuple[np.ndarray, np
     return used, np.add.reduceat(grads[order], first)
 
 
-def _evidence(items: np.ndarray, docs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """By how many standard deviations too many of the documents with each item are toxic."""
-    base = int(items.max()) + 1
-    pairs = np.unique(docs * base + items)
-    expected = np.bincount(pairs % base, minlength=base) * labels[np.unique(docs)].mean()
-    return (np.bincount(pairs % base, labels[pairs // base], base) - expected) / np.sqrt(expected + 1)
+def _read_sample(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What ``read_words`` gives for all texts, and how telling each row of the word and trigram tables is.
+
+    That is by how many standard deviations too many of the texts with the row are toxic.
+    """
+    parts, found = [], np.zeros((2, 2, max(WORD_ROWS, GRAM_ROWS)))
+    for at, end, body, offsets in text_slices(texts):
+        hashes, grams, begin, place, first = read_words(body, offsets)
+        doc = np.repeat(np.arange(at, end), np.diff(first))
+        pairs = np.unique(doc * len(hashes) + place) if len(place) else place
+        own, doc = pairs % max(len(hashes), 1), pairs // max(len(hashes), 1)
+        places, edges = spans_of(own, begin)
+        for kind, rows, docs in ((0, word_rows(hashes)[own], doc), (1, grams[places], np.repeat(doc, np.diff(edges)))):
+            pairs = np.unique(docs * found.shape[2] + rows)
+            for k, weight in enumerate((None, labels[pairs // found.shape[2]])):
+                found[kind, k] += np.bincount(pairs % found.shape[2], weight, found.shape[2])
+        parts.append((hashes, grams, np.diff(begin), place, np.diff(first)))
+    if not parts:
+        parts = [(np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 4)]
+    hashes, grams, spans, places, counts = ([p[k] for p in parts] for k in range(5))
+    distinct, first, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    starts = np.cumsum([0, *map(len, hashes)])
+    words = np.concatenate([place[p + start] for p, start in zip(places, starts)])
+    at, begin = spans_of(first, np.append(0, np.cumsum(np.concatenate(spans))))
+    expected = found[:, 0] * (labels.mean() if len(labels) else 0)
+    evidence = (found[:, 1] - expected) / np.sqrt(expected + 1)
+    return distinct, np.concatenate(grams)[at], begin, words, np.append(0, np.cumsum(np.concatenate(counts))), *evidence
 
 
 def calibrated(score: np.ndarray, label: np.ndarray, steps: int = 30) -> tuple[float, float]:
@@ -243,20 +277,13 @@ def _most(value: np.ndarray, words: np.ndarray, starts: np.ndarray, lengths: np.
 def fit(texts: pa.Array, labels: np.ndarray, rounds: int = ROUNDS, steps: int = STEPS) -> Network:
     """Fit a network to labelled texts.  Texts without words are left out; without both labels every score is 0.5."""
     net, rng = Network(), np.random.default_rng(SEED)
-    body, offsets = next(((b, o) for _, _, b, o in text_slices(texts, 1 << 40)), (np.empty(0, np.uint8), np.zeros(1, np.int64)))
-    rows, grams, begin, words, first = read_words(body, offsets)
+    hashes, grams, begin, words, first, word_evidence, gram_evidence = _read_sample(texts, labels)
+    rows = word_rows(hashes)
     starts, lengths, owner = windows(first)
     if len(set(labels[np.unique(owner)].tolist())) < 2:
         net.w["out"][:] = 0
         return net
-    doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    seen = np.unique(doc * len(rows) + words)
-    spans = np.diff(begin)[seen % len(rows)]
-    edges = np.append(0, np.cumsum(spans))
-    all_grams = grams[np.arange(edges[-1]) + np.repeat(begin[seen % len(rows)] - edges[:-1], spans)]
-    word_evidence = _evidence(words, doc, labels)
-    gram_evidence = _evidence(all_grams, np.repeat(seen // len(rows), spans), labels)
-    evidence = np.maximum(word_evidence, np.maximum.reduceat(gram_evidence[grams], begin[:-1]))
+    evidence = np.maximum(word_evidence[rows], np.maximum.reduceat(gram_evidence[grams], begin[:-1]))
     order = rng.permutation(len(owner))  # the windows of a very long text are drawn at random
     order = order[np.argsort(owner[order], kind="stable")]
     order = order[np.arange(len(owner)) - np.searchsorted(owner, owner) < MAX_WINDOWS]
@@ -267,18 +294,17 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = ROUNDS, steps: int =
     adam = Adam(net.w)
     for step in range(steps):
         if step % (steps // rounds) == 0:
-            score = net.logits(net.vectors(rows, grams, begin), words, starts, lengths) if step else _most(evidence, words, starts, lengths)
+            score = net.logits(net.vectors(hashes, grams, begin), words, starts, lengths) if step else _most(evidence, words, starts, lengths)
             worst = np.lexsort([score, owner])[begins + counts - 1]
         clean = rng.choice(np.flatnonzero(~toxic), BATCH // 2)
         drawn = begins[clean] + (rng.random(len(clean)) * counts[clean]).astype(np.int64)
         batch = np.concatenate([worst[rng.choice(np.flatnonzero(toxic), BATCH // 2)], np.where(rng.random(len(clean)) < 0.5, worst[clean], drawn)])
         place, inside = laid_out(words, starts[batch], lengths[batch])
         own, at = np.unique(place, return_inverse=True)
-        spans = np.diff(begin)[own]
-        edges = np.append(0, np.cumsum(spans))
-        own_grams = grams[np.arange(edges[-1]) + np.repeat(begin[own] - edges[:-1], spans)]
+        places, edges = spans_of(own, begin)
+        spans, own_grams = np.diff(edges), grams[places]
         keep = (rng.random((len(own), 2, 1)) < 0.7).astype(np.float32) / 0.7  # each input must do without the other at times
-        keep[:, 0, 0] *= np.abs(word_evidence[own]) >= EVIDENCE
+        keep[:, 0, 0] *= np.abs(word_evidence[rows[own]]) >= EVIDENCE
         by_gram = np.add.reduceat(net.w["grams"][own_grams], edges[:-1]) / spans[:, None]
         x = (net.w["words"][rows[own]] * keep[:, 0] + by_gram * keep[:, 1]).astype(np.float32)
         grads, to_x = net.gradients(x[at.reshape(place.shape)], inside, labels[owner[batch]])
@@ -292,7 +318,7 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = ROUNDS, steps: int =
         used, grad = _table_gradient(own_grams, np.repeat(to_own * keep[:, 1] / spans[:, None], spans, 0))
         telling = np.abs(gram_evidence[used]) >= EVIDENCE
         adam.step("grams", grad[telling], rate, used[telling])
-    score = np.maximum.reduceat(net.logits(net.vectors(rows, grams, begin), words, starts, lengths), begins)
+    score = np.maximum.reduceat(net.logits(net.vectors(hashes, grams, begin), words, starts, lengths), begins)
     factor, offset = calibrated(score.astype(float), toxic)
     net.w["out"] *= np.float32(factor)
     net.w["offset"] = (net.w["offset"] * factor + offset).astype(np.float32)
@@ -305,10 +331,10 @@ def score_texts(net: Network, texts: pa.Array) -> np.ndarray:
     for at, end, body, offsets in text_slices(texts):
         if not len(body):
             continue
-        rows, grams, begin, words, first = read_words(body, offsets)
+        hashes, grams, begin, words, first = read_words(body, offsets)
         starts, lengths, owner = windows(first)
         if len(owner):
-            logits = net.logits(net.vectors(rows, grams, begin), words, starts, lengths)
+            logits = net.logits(net.vectors(hashes, grams, begin), words, starts, lengths)
             filled, begins = np.unique(owner, return_index=True)
             out[at + filled] = sigmoid(np.maximum.reduceat(logits, begins).astype(float))
     return out

@@ -73,10 +73,10 @@ def test_windows_overlap_and_cover_every_word():
         assert all(a[1] > b[0] for a, b in zip(spans, spans[1:]))
 
 
-def test_a_word_has_the_same_rows_wherever_it_stands():
+def test_a_word_reads_the_same_wherever_it_stands():
     body = np.frombuffer(b"one Two, two", np.uint8)
-    rows, grams, begin, place, first = read_words(body, np.array([0, 7, 12]))
+    hashes, grams, begin, place, first = read_words(body, np.array([0, 7, 12]))
     assert place[1] == place[2] != place[0] and first.tolist() == [0, 2, 3]
     alone = read_words(np.frombuffer(b"TWO", np.uint8), np.array([0, 3]))
     own = grams[begin[place[1]] : begin[place[1] + 1]]
-    assert alone[1].tolist() == own.tolist() and alone[0][0] == rows[place[1]]
+    assert alone[1].tolist() == own.tolist() and alone[0][0] == hashes[place[1]]
