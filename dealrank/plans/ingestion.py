@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealrank.operators import deal_reports, matching
-from dealrank.session import run_path
+from dealrank.session import output_path, run_path
 from dealrank.sources import workbooks
-from dealrank.sources.tables import DEAL_WORKBOOKS, DEALS, REGISTRY, read_table, write_and_reload
+from dealrank.sources.tables import DEAL_WORKBOOKS, DEALS, REGISTRY, read_table, replace_table, write_and_reload
 
 log = logging.getLogger("dealrank")
 
@@ -30,11 +30,11 @@ def decoded_inbox(files: DataFrame, folder: str = "inbox", out: str | None = Non
 
 
 def combine_workbooks(files: DataFrame, folder: str = "inbox", out: str | None = None) -> DataFrame:
-    """The combined deal table of an inbox, written to ``out`` (a new folder by default) and read back."""
+    """The combined deal table of an inbox, written as the new content of ``out`` (``combined_deals`` in the work folder by default)."""
     spark = files.sparkSession
     decoded = decoded_inbox(files, folder)
     combined = workbooks.combined_rows(decoded, workbooks.header_names(decoded))
-    return write_and_reload(combined, out or run_path(spark, "combined_deals"))
+    return replace_table(combined, out or output_path(spark, "combined_deals"))
 
 
 def combine_deal_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +51,14 @@ def workbooks_to_enriched_deals(spark: SparkSession, data_dir: str, out: str | N
     """Combine the inbox, then attach registry orgnrs to every combined row; both tables are written."""
     combined = combine_workbooks(read_table(spark, data_dir, DEAL_WORKBOOKS))
     enriched = matching.attach_registry_orgnr(combined, read_table(spark, data_dir, REGISTRY))
-    return write_and_reload(enriched, out or run_path(spark, "enriched_combined_deals"))
+    return replace_table(enriched, out or output_path(spark, "enriched_combined_deals"))
 
 
 def merged_deal_list(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The deal list and the inbox workbooks as one written table, with deals that were listed before marked."""
     inbox = combine_workbooks(read_table(spark, data_dir, DEAL_WORKBOOKS))
     merged = deal_reports.merged_deal_list(read_table(spark, data_dir, DEALS), inbox)
-    merged = write_and_reload(merged, out or run_path(spark, "merged_deals"))
+    merged = replace_table(merged, out or output_path(spark, "merged_deals"))
     rows, repeats = merged.agg(F.count("*"), F.count_if("is_repeat")).first()
     log.info("merged deal list: %d rows, %d of them repeats", rows, repeats)
     return merged

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealrank.functions.numeric import ranking_score
-from dealrank.operators import evaluation, models, search, training
-from dealrank.session import output_path, run_path
-from dealrank.sources.tables import DEAL_TRAINING, read_table, write_and_reload, write_small_csv
+from dealrank.operators import evaluation, models, monitoring, search, training
+from dealrank.session import output_path
+from dealrank.sources.tables import DEAL_TRAINING, new_version, publish, read_table, write_and_reload, write_small_csv
 
 log = logging.getLogger("dealrank")
 
@@ -62,6 +62,11 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.stratified_folds(train)
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has moved away from the training years in every test year."""
+    return monitoring.feature_drift(training_table(spark, data_dir))
+
+
 # --- evaluation of a fixed ranking score -----------------------------------------------------
 
 
@@ -118,22 +123,28 @@ def _fitted(table: DataFrame, settings: models.TreeSettings) -> tuple[DataFrame,
     return train, test, models.fit(train, settings)
 
 
-def _write_leads(lead_list: DataFrame, name: str) -> DataFrame:
-    """Write the lead list as one CSV (replacing an earlier one) and as Parquet; return the Parquet table."""
+def _write_leads(lead_list: DataFrame, name: str, out: str | None = None) -> DataFrame:
+    """Write the lead list as Parquet and as one CSV, replacing an earlier one; return the Parquet table.
+
+    ``out`` names the list, ``leads/<name>`` in the work folder by default.
+    Its latest version holds the folders ``table`` and ``csv``.
+    """
     spark = lead_list.sparkSession
-    folder = run_path(spark, f"leads/{name}")
+    path = out or output_path(spark, "leads", name)
+    folder = new_version(path)
     table = write_and_reload(lead_list, f"{folder}/table")
     write_small_csv(table.orderBy("rank"), f"{folder}/csv")
+    publish(spark, path, folder)
     return table
 
 
 def rank_leads(
-    table: DataFrame, settings: models.TreeSettings, name: str, k: int = CAPACITY
+    table: DataFrame, settings: models.TreeSettings, name: str, k: int = CAPACITY, out: str | None = None
 ) -> DataFrame:
     """Fit on train, warn without test positives, write and return the K best test rows."""
     training.warn_if_no_test_positives(table)
     _, test, fitted = _fitted(table, settings)
-    return _write_leads(models.leads(fitted, test, k), name)
+    return _write_leads(models.leads(fitted, test, k), name, out)
 
 
 def forest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +211,11 @@ def balanced_boosted_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(training_table(spark, data_dir), models.BALANCED_BOOSTED)
 
 
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every test year, how an outreach list from a forest of all earlier years would have done."""
+    return monitoring.yearly_backtest(training_table(spark, data_dir), models.FOREST, k=CAPACITY)
+
+
 def searched(table: DataFrame) -> tuple[DataFrame, models.TreeSettings]:
     """The random-search report over the training years of ``table`` and the winning settings."""
     spark = table.sparkSession

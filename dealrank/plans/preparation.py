@@ -22,6 +22,7 @@ from dealrank.sources.tables import (
     REGISTRY,
     REVIEWED_LINKS,
     read_table,
+    replace_table,
     write_and_reload,
 )
 
@@ -107,9 +108,9 @@ def registry_name_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_registry_orgnr(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Deals with registry orgnrs, written to ``out`` (a new folder by default) and read back."""
+    """Deals with registry orgnrs, written as the new content of ``out`` (``enriched_deals`` in the work folder by default)."""
     enriched = matching.attach_registry_orgnr(read_table(spark, data_dir, DEALS), read_table(spark, data_dir, REGISTRY))
-    return write_and_reload(enriched, out or run_path(spark, "enriched_deals"))
+    return replace_table(enriched, out or output_path(spark, "enriched_deals"))
 
 
 def registry_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,7 +320,7 @@ def training_set_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_training_set(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Build, report on and write the training table; returns the written table.
+    """Build, report on and write the training table, replacing an earlier one; returns the written table.
 
     The report (match rates, and company rows and company-years removed as
     repeats of an orgnr) is logged and written as a one-row table to
@@ -336,7 +337,7 @@ def build_training_set(spark: SparkSession, data_dir: str, out: str | None = Non
     repeats = companies.where(F.col("orgnr").isNotNull()).agg(
         (F.count(F.lit(1)) - F.count_distinct("orgnr")).cast("long").alias("company_rows_removed")
     )
-    report = write_and_reload(
+    report = replace_table(
         matching.one_row(rates, repeats).withColumn(
             "company_years_removed", (F.col("company_rows_removed") * n_years).cast("long")
         ),
@@ -344,4 +345,4 @@ def build_training_set(spark: SparkSession, data_dir: str, out: str | None = Non
     ).first()
     log.info("training set report: %s", report.asDict() if report else {})
     table = training_set(companies, deals, board, best=best)
-    return write_and_reload(table, out or run_path(spark, "training_set"))
+    return replace_table(table, out or output_path(spark, "training_set"))

@@ -56,7 +56,6 @@ def work_dir(spark: SparkSession) -> str:
             f"{_CHECKPOINT_KEY} is not set; name a shared folder for checkpoints and job outputs"
         )
     folder = tempfile.mkdtemp(prefix="dealrank-")
-    spark.conf.set(_CHECKPOINT_KEY, folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 

@@ -7,6 +7,8 @@ lazy, so column pruning and filters reach the Parquet reader.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,47 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def new_version(path: str) -> str:
+    """A folder below ``path`` for the next version of the table that ``path`` names."""
+    return os.path.join(path, "versions", uuid.uuid4().hex)
+
+
+def publish(spark: SparkSession, path: str, folder: str) -> None:
+    """Make ``folder`` the version that ``path`` stands for, once all of it is written.
+
+    The switch is one appended row, so readers see the earlier version or the
+    new one, and frames that read an earlier version stay usable.
+    """
+    row = spark.createDataFrame([(time.time_ns(), os.path.relpath(folder, path))], _SWITCHES)
+    row.coalesce(1).write.mode("append").parquet(os.path.join(path, "current"))
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The folder that was last published for ``path``."""
+    switches = spark.read.schema(_SWITCHES).parquet(os.path.join(path, "current"))
+    return os.path.join(path, switches.orderBy(F.desc("switched_at")).first()["folder"])
+
+
+_SWITCHES = "switched_at long, folder string"
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new content of the named table ``path`` and return a scan of what was written.
+
+    ``read_latest`` reads the table by its name.  Earlier versions stay on
+    disk for those who still read them; expire them by your storage policy.
+    """
+    folder = new_version(path)
+    table = write_and_reload(df, folder)
+    publish(df.sparkSession, path, folder)
+    return table
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The latest content of a table written by ``replace_table``."""
+    return spark.read.parquet(latest_version(spark, path))
+
+
 def write_small_csv(df: DataFrame, path: str) -> None:
     """Write a bounded result (a lead list) as one CSV file with a header, replacing."""
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
@@ -69,13 +112,3 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
         value = F.col(f"`{source}`") if source is not None else F.lit(None)
         cols.append(value.try_cast(field.dataType).alias(field.name))
     return raw.select(*cols)
-
-
-def read_csv_columns(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read only the named text columns of a CSV file with a header (headers matched trimmed, lower-case)."""
-    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-    names = {c.strip().lower(): c for c in raw.columns}
-    missing = [c for c in columns if c.lower() not in names]
-    if missing:
-        raise ValueError(f"missing column(s) {missing}; available columns: {raw.columns}")
-    return raw.select(*[F.col(f"`{names[c.lower()]}`").alias(c) for c in columns])

@@ -9,7 +9,8 @@ import pytest
 
 from dealrank.operators import matching, training
 from dealrank.plans import modeling
-from dealrank.sources.tables import read_csv_columns, read_csv_typed, write_table
+from dealrank.sources.csv_records import read_csv_columns
+from dealrank.sources.tables import read_csv_typed, write_table
 
 
 def _rows(df):
@@ -31,7 +32,7 @@ def test_csv_columns_by_name(spark):
     with open(path, "w", encoding="utf-8") as fh:
         # Made-up registry rows; the quoted name spans a comma.
         fh.write(' Navn ,orgnr,other\n"ALFA, AS",123,x\nBETA AS,456,y\n')
-    df = read_csv_columns(spark, path, ["orgnr", "navn"])
+    df = read_csv_columns(spark, path, ["orgnr", "navn"]).drop("position")
     assert sorted(tuple(r) for r in df.collect()) == [("123", "ALFA, AS"), ("456", "BETA AS")]
     with pytest.raises(ValueError):
         read_csv_columns(spark, path, ["missing"])
