@@ -167,6 +167,31 @@ def test_repeated_passages(docs, texts, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_of_fifty_words(spark):
+    """Every document that shares 50 words with an earlier one is found, and no other."""
+    rng = np.random.default_rng(11)
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+
+    def prose(n, longest):
+        return " ".join("".join(rng.choice(letters, int(k))) for k in rng.integers(2, longest, n))
+
+    rows, want = [], set()
+    for i in range(0, 600, 2):
+        passage = prose(int(rng.integers(50, 61)), 4 + i % 9)
+        rows += [(i + k, f"{prose(int(rng.integers(0, 30)), 9)} {passage} {prose(int(rng.integers(0, 30)), 9)}") for k in (0, 1)]
+        want.add(i + 1)
+    line = prose(60, 8)
+    rows += [(700, f"{line}\n{line}\n{line}"), (701, prose(300, 8)), (702, " ".join([prose(12, 8), *rows[0][1].split()[:10]]))]
+    rows += [(800, "x" * 5000), (801, prose(20, 8) + "x" * 5000), (802, "la " * 80), (803, prose(9, 8) + " " + "la " * 80)]
+    table = spark.createDataFrame([*rows, *rows[:40], rows[-1], (None, line)], "doc_id long, text string").repartition(5)
+    spans, texts = repeated_passages(table).collect(), dict(rows)
+    assert {r.doc_id for r in spans} == want | {801, 803}
+    for r in spans:
+        span = texts[r.doc_id][r.start : r.start + r.length]
+        assert len(span) == r.length and span[:30] == texts[r.first_doc_id][r.first_start :][:30]
+        assert r.doc_id > 800 or span in texts[r.first_doc_id]
+
+
 def test_packing_is_a_round_trip(docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = pack_sequences(docs, path).collect()
