@@ -15,21 +15,26 @@ from dealrank.functions.dates import is_blank, parse_date_text
 from dealrank.functions.text import strip
 
 
-def clean_transactions(deals: DataFrame) -> DataFrame:
-    """Dated deals: parse both dates, take announced else completed, drop undated rows, strip targets.
-
-    Repeated deals (the same deal in two export files) stay separate rows.
-    """
+def parsed_transactions(deals: DataFrame) -> DataFrame:
+    """Every deal with parsed dates, the announced date else the completed one, and a stripped target."""
     announced = parse_date_text("announced_date")
     completed = parse_date_text("completed_date")
-    out = deals.select(
+    parsed = deals.select(
         "src_file",
         "src_row",
         strip("target_company").alias("target_company"),
         announced.alias("announced"),
         completed.alias("completed"),
     ).withColumn("deal_date", F.coalesce("announced", "completed"))
-    return out.where(F.col("deal_date").isNotNull()).withColumn("deal_year", F.year("deal_date"))
+    return parsed.withColumn("deal_year", F.year("deal_date"))
+
+
+def clean_transactions(deals: DataFrame) -> DataFrame:
+    """Dated deals: parse both dates, take announced else completed, drop undated rows, strip targets.
+
+    Repeated deals (the same deal in two export files) stay separate rows.
+    """
+    return parsed_transactions(deals).where(F.col("deal_date").isNotNull())
 
 
 def clean_board_changes(board: DataFrame) -> DataFrame:

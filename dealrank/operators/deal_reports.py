@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from dealrank.functions.dates import parse_date_text
 from dealrank.functions.numeric import non_finite_to_null
-from dealrank.functions.text import strip
+from dealrank.functions.text import fuzzy_key, strip
 from dealrank.operators.cleaning import union_by_name
+from dealrank.operators.matching import company_deals, first_deal_per_company
 
 #: Columns of a merged deal list that are copied as text.
 COPIED = ("acquirer", "stake", "deal_status", "target_country", "description", "comment")
@@ -130,3 +131,35 @@ def match_quality_report(dated_deals: DataFrame, deals_matched: DataFrame, revie
         "n_correct",
         *[F.coalesce(F.try_divide("n_correct", of), F.lit(0.0)).alias(name) for name, of in (("precision", "n_matched"), ("recall", "n_linked"))],
     )
+
+
+def deal_label_trace(deals: DataFrame, matches: DataFrame, years: list[int]) -> DataFrame:
+    """Every deal with its ``outcome``: ``labelled``, or the first step of the training set that left it out.
+
+    The steps, in order: ``undated``; ``empty_key``, ``ambiguous`` and
+    ``no_match`` for a target without a company of its own; ``repeat`` and
+    ``not_first`` for a company whose first listed deal is another row, of the
+    same date or of another; ``no_year`` where the accounts (``years``) lack
+    the year before the deal.  Copies of one row share its outcome.
+
+    ``deals`` are all parsed deals, ``matches`` the written best matches.
+    """
+    dated = F.col("deal_date").isNotNull()
+    first = first_deal_per_company(company_deals(deals.where(dated), matches)).select(
+        "orgnr", F.struct("src_file", "src_row").alias("first_row"), F.col("deal_date").alias("first_date")
+    )
+    links = matches.select("target_company", "orgnr", "ambiguous")
+    traced = deals.withColumn("target_company", F.when(dated, F.col("target_company"))).join(links, "target_company", "left").join(first, "orgnr", "left")
+    label_year = F.col("deal_year") - 1
+    outcome = (
+        F.when(~dated, "undated")
+        .when(F.coalesce(fuzzy_key("target_company"), F.lit("")) == "", "empty_key")
+        .when(F.col("ambiguous"), "ambiguous")
+        .when(F.col("orgnr").isNull(), "no_match")
+        .when(F.struct("src_file", "src_row") != F.col("first_row"), F.when(F.col("deal_date") == F.col("first_date"), "repeat").otherwise("not_first"))
+        .when(~label_year.isin(years), "no_year")
+        .otherwise("labelled")
+    )
+    return traced.withColumn("outcome", outcome).select(
+        "src_file", "src_row", "outcome", "deal_year", "orgnr", F.when(F.col("outcome") == "labelled", label_year).cast("int").alias("label_year")
+    )

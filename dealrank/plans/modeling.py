@@ -15,9 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealrank.functions.numeric import ranking_score
-from dealrank.operators import evaluation, models, monitoring, search, training
-from dealrank.session import output_path
-from dealrank.sources.tables import DEAL_TRAINING, new_version, publish, read_table, write_and_reload, write_small_csv
+from dealrank.operators import evaluation, models, monitoring, outreach, search, training
+from dealrank.session import output_path, run_path
+from dealrank.sources.tables import (
+    BOARD_CHANGES,
+    DEAL_TRAINING,
+    REGISTRY,
+    new_version,
+    publish,
+    read_table,
+    replace_table,
+    write_and_reload,
+    write_small_csv,
+)
 
 log = logging.getLogger("dealrank")
 
@@ -168,6 +178,33 @@ def raw_to_forest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_leads(table, models.FOREST, "raw_forest")
 
 
+def latest_year_leads(table: DataFrame, settings: models.TreeSettings = models.FOREST, k: int = CAPACITY) -> DataFrame:
+    """The K companies most likely to have a deal after the latest year of ``table``.
+
+    The model is fitted on all earlier years.  Companies already known to have
+    a deal in the following year are no leads.
+    """
+    latest = table.agg(F.max("year")).first()[0]
+    if latest is None:
+        raise ValueError("the training table has no rows: no year to find leads for")
+    train, current = models.split(table, latest)
+    return models.leads(models.fit(train, settings), current.where(F.col(LABEL) == 0), k)
+
+
+def outreach_dossiers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The 500 likeliest deal companies of the latest year, with registry details and board contacts.
+
+    Built from the raw tables and written as the new content of ``out``
+    (``outreach_dossiers`` in the work folder by default).
+    """
+    from dealrank.plans.preparation import build_training_set
+
+    table = training.load_training_table(build_training_set(spark, data_dir), label="label")
+    leads = write_and_reload(latest_year_leads(table), run_path(spark, "latest_leads"))
+    found = outreach.dossiers(leads, read_table(spark, data_dir, REGISTRY), read_table(spark, data_dir, BOARD_CHANGES))
+    return replace_table(found, out or output_path(spark, "outreach_dossiers"))
+
+
 def _test_scores(spark: SparkSession, data_dir: str, settings: models.TreeSettings) -> DataFrame:
     _, test, fitted = _fitted(training_table(spark, data_dir), settings)
     return models.test_scores(fitted, test)

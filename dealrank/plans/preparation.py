@@ -198,6 +198,17 @@ def match_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deal_reports.match_quality_report(deals, matched, read_table(spark, data_dir, REVIEWED_LINKS))
 
 
+def deal_label_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed deal with the training label it became, or the step at which it was lost."""
+    companies = read_table(spark, data_dir, COMPANIES)
+    deals = cleaning.parsed_transactions(read_table(spark, data_dir, DEALS))
+    best = matching.fuzzy_best_match(deals.where(F.col("deal_date").isNotNull()), master(spark, data_dir))
+    # Both the trace and the choice of each company's deal use the matches.
+    best = write_and_reload(best, run_path(spark, "best_matches"))
+    years = {year for _, year, _, _ in panel.metric_headers(companies.columns)}
+    return deal_reports.deal_label_trace(deals, best, sorted(years))
+
+
 # --- panel ------------------------------------------------------------------------------------
 
 

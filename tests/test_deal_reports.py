@@ -78,3 +78,37 @@ def test_match_quality_report(spark):
     assert rows[96] == rows[100] == (4, 3, 1, 0, 0.0, 0.0)
     empty = deal_reports.match_quality_report(dated.limit(0), matched, reviews.limit(0)).collect()
     assert len(empty) == 11 and tuple(empty[0]) == (90, 0, 0, 0, 0, 0.0, 0.0)
+
+
+def test_deal_label_trace_names_the_step(spark):
+    day = datetime.date
+    deals = spark.createDataFrame(
+        [
+            ("a", 1, "Alfa", day(2020, 5, 1)),
+            ("a", 2, "Alfa AS", day(2020, 5, 1)),
+            ("a", 3, "Alfa", day(2018, 5, 1)),
+            ("a", 4, "Alfa", None),
+            ("a", 5, None, day(2020, 5, 1)),
+            ("a", 6, " - ", day(2020, 5, 1)),
+            ("a", 7, "Twins", day(2020, 5, 1)),
+            ("a", 8, "Nobody", day(2020, 5, 1)),
+            ("a", 9, "Beta", day(2014, 5, 1)),
+        ],
+        "src_file string, src_row int, target_company string, deal_date date",
+    ).selectExpr("*", "year(deal_date) AS deal_year")
+    matches = spark.createDataFrame(
+        [("Alfa", "1", "Alfa", 100.0, False), ("Alfa AS", "1", "Alfa", 95.0, False), ("Beta", "2", "Beta", 100.0, False), ("Twins", None, "Twins", 100.0, True)],
+        "target_company string, orgnr string, company_name string, score double, ambiguous boolean",
+    )
+    rows = {r.src_row: tuple(r)[2:] for r in deal_reports.deal_label_trace(deals, matches, list(range(2014, 2025))).collect()}
+    assert rows == {
+        1: ("labelled", 2020, "1", 2019),
+        2: ("repeat", 2020, "1", None),
+        3: ("not_first", 2018, "1", None),
+        4: ("undated", None, None, None),
+        5: ("empty_key", 2020, None, None),
+        6: ("empty_key", 2020, None, None),
+        7: ("ambiguous", 2020, None, None),
+        8: ("no_match", 2020, None, None),
+        9: ("no_year", 2014, "2", None),
+    }
