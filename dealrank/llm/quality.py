@@ -173,19 +173,21 @@ def held_out(id_col: Column) -> Column:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", keep_columns: bool = False) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` for every row of ``docs`` (after its other columns, if asked for).
+    """``doc_id, held_out, score, predicted`` for every row of ``docs`` (after its other columns, if asked for; own ones of these names are replaced).
 
     The score is the probability of label 1, from the text alone.  Null, empty
     and blank texts share one score.  Labels that are null or belong to no
-    document are ignored; of a repeated id any label may be used.  Without
-    usable labels every score is 0.5.
+    document are ignored; a repeated id counts once, with its highest label and
+    its text that sorts first.  Without usable labels every score is 0.5.
     """
     spark = docs.sparkSession
     ship_package(spark)
     known = labels.select(F.col(id_col), F.col(label_col).cast("int").alias("label")).where(f"`{id_col}` IS NOT NULL AND `{label_col}` IS NOT NULL")
-    known = known.where(~held_out(F.col(id_col))).dropDuplicates([id_col]).orderBy(F.xxhash64(id_col)).limit(MAX_SAMPLE)
+    known = known.where(~held_out(F.col(id_col))).groupBy(id_col).agg(F.max("label").alias("label")).orderBy(F.xxhash64(id_col)).limit(MAX_SAMPLE)
     chosen = written(known, "quality-labels")  # bounded by MAX_SAMPLE
-    sample = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col).select("text", "label")
+    sample = docs.select(id_col, F.struct(F.col(text_col).alias("text")).alias("own")).join(F.broadcast(chosen), id_col)
+    sample = sample.groupBy(id_col).agg(F.min("own").alias("own"), F.first("label").alias("label"))
+    sample = written(sample.select("own.text", "label"), "quality-sample")
     totals = sample.select("text").coalesce(8).mapInArrow(_contexts, "total binary").toArrow().column("total").to_pylist()
     total = sum((np.frombuffer(t, np.float32).reshape(ROWS, DIMENSIONS) for t in totals), np.zeros((ROWS, DIMENSIONS)))
     vectors = spark.sparkContext.broadcast(word_vectors(total))

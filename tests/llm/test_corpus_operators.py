@@ -319,6 +319,9 @@ def test_quality_is_learned(spark, empty):
     held = [r.predicted == truth[r.doc_id] for r in scored if r.held_out and r.doc_id in truth]
     assert np.mean(held) > 0.95
     assert {r.score for r in score_quality(table, known.limit(0)).collect()} == {0.5}
+    repeated = table.union(table.where("doc_id < 30")).union(table.where("doc_id < 30"))
+    first = {r.doc_id: r.score for r in scored}
+    assert all(abs(r.score - first[r.doc_id]) < 1e-4 for r in score_quality(repeated, known).collect())
 
 
 def test_url_rules(spark):
