@@ -20,19 +20,21 @@ from dealrank.llm.storage import written
 from dealrank.sources.tables import read_table
 
 
-#: The column with a row's number.
-ROW = "row_no"
+#: The column with a row's number; a table that has one of this name gets it replaced.
+ROW = "pipeline_row_no"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, with their row numbers."""
-    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
+    # The whole row travels in one column, where the names of the scores can't clash with its own.
+    rows = numbered.select("doc_id", "text", F.struct("*").alias("row"))
     scores = score_quality(rows, read_table(spark, data_dir, "labels"), keep_columns=True)
-    return scores.where("predicted = 1").select(rows.columns)
+    return scores.where("predicted = 1").select("row.*")
 
 
 def _one_of_each(docs: DataFrame, classes: DataFrame, *order: Column) -> DataFrame:
-    """One row of each class in ``classes(row_no, class)``: the first by ``order``, then by id, a null id last."""
+    """One row of each class in ``classes(ROW, class)``: the first by ``order``, then by id, a null id last."""
     place = F.struct(*order, F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW).alias("place")
     rows = written(docs.select(ROW, place).join(classes, ROW), "classes")
     first = rows.groupBy("class").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
