@@ -32,3 +32,12 @@ def test_rows_are_dropped_by_row_and_not_by_id(spark, tmp_path):
     assert left == [(0, "d0"), (1, "a0"), (2, "b0"), (3, "c0")]
     packed = corpus_pipeline.pack(spark, docs, str(tmp_path))
     assert sorted(r.doc_id or 0 for r in packed.where("start = 0").collect()) == [0, 1, 2, 3]
+
+
+def test_own_columns_survive_the_classifier(spark, tmp_path):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    own = "doc_id long, text string, score double, held_out string, predicted int, row_no int, row string"
+    docs = spark.createDataFrame([(1, "a b c", 77.0, "x", 9, 5, "y"), (None, None, None, None, None, None, None)], own)
+    kept = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.select(docs.columns).collect()), key=str) == sorted(map(tuple, docs.collect()), key=str)
