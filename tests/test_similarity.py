@@ -5,11 +5,14 @@ from __future__ import annotations
 import itertools
 import os
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from dealrank.functions.key_signatures import EDIT_CHANGES, KeyBlock, _signature, close_candidates
 from dealrank.functions.similarity import lcs_length, score_at_90, weighted_ratio
 from dealrank.operators import matching
-from dealrank.operators.similarity_join import similarity_join_90
+from dealrank.operators.similarity_join import _block_join, similarity_join_90
 from dealrank.plans import preparation
 
 # Made-up company names with typos, swaps, containment, one-letter tokens and very short keys.
@@ -146,3 +149,34 @@ def test_scorer_properties():
         assert lcs_length(a, b) == lcs_length(b, a) <= min(len(a), len(b))
 
     check()
+
+
+def _key_block(keys):
+    words = np.array([_signature(k) for k in keys], dtype=np.uint64).view(np.int64)
+    return KeyBlock(pd.DataFrame(words, columns=["letters", "pairs", "more_pairs"]).assign(k=keys))
+
+
+def test_few_pairs_of_names_with_common_words_are_scored():
+    # Made-up names: each place stands once, the other words are shared by hundreds.
+    places = ["".join(p) for p in itertools.product(("nor", "ves", "ask", "tin", "gry", "bø"), ("dal", "mark", "fjell", "hus"), ("en", "um", "ski"))]
+    names = [f"{place} {trade} as" for place in places for trade in ("eiendom", "transport", "consulting", "havbruk")]
+    left, right = _key_block(names[::3]), _key_block(names)
+    found = {(left.keys[i], right.keys[j]) for pairs in close_candidates(left, right, EDIT_CHANGES) for i, j in pairs}
+    close = {(a, b) for a, b, _ in _brute(names[::3], names)}
+    assert close <= found
+    assert len(found) < 0.05 * len(names[::3]) * len(names)
+
+
+def test_join_by_small_blocks_and_long_names(spark):
+    # Made-up names, some longer than a machine word has bits.
+    long_names = [f"{start} stiftelsen for bevaring av gamle fiskebruk og sjøhus langs kysten {end}" for start in ("den", "dne", "") for end in ("a", "nord", "nrod", "nord as")]
+    names = [*NAMES, *(n.strip() for n in long_names), long_names[1][:62], long_names[1][4:70].strip()]
+    left, right = (spark.createDataFrame([(n,) for n in side], "k string") for side in (names[::2], names))
+    rows = _block_join(left, right, EDIT_CHANGES, blocks=(7, 5)).collect()
+    assert len(rows) == len({(r.lkey, r.rkey) for r in rows})
+    assert {(r.lkey, r.rkey, r.score) for r in rows} == _brute(names[::2], names)
+
+
+def test_join_without_keys(spark):
+    none = spark.createDataFrame([], "k string")
+    assert similarity_join_90(none, spark.createDataFrame([("nordic fish as",)], "k string")).count() == 0
