@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dealrank.functions.key_signatures import EDIT_CHANGES, KeyBlock, _signature, close_candidates
 from dealrank.functions.similarity import lcs_length, score_at_90, weighted_ratio
 from dealrank.operators import matching
-from dealrank.operators.similarity_join import _block_join, similarity_join_90
+from dealrank.operators.similarity_join import _block_join, approx_similarity_join, similarity_join_90
 from dealrank.plans import preparation
 
 # Made-up company names with typos, swaps, containment, one-letter tokens and very short keys.
@@ -180,3 +180,12 @@ def test_join_by_small_blocks_and_long_names(spark):
 def test_join_without_keys(spark):
     none = spark.createDataFrame([], "k string")
     assert similarity_join_90(none, spark.createDataFrame([("nordic fish as",)], "k string")).count() == 0
+
+
+def test_approximate_join_finds_typos_in_the_rarest_part(spark):
+    # Made-up names; the swapped letters stand in the word and the letter pairs that tell the names apart.
+    right = ["nordic fish as", "nordic bygg as", "nordic data as", "oslo nordic as"]
+    frames = [spark.createDataFrame([(n,) for n in side], "k string") for side in (["nordic fihs as"], right)]
+    assert {(r.rkey, r.score) for r in approx_similarity_join(*frames).collect()} == {
+        (b, s) for _, b, s in _brute(["nordic fihs as"], right)
+    }
