@@ -40,6 +40,24 @@ def test_forest_ranks_planted_signal_first(spark):
     assert all(a.probability >= b.probability for a, b in zip(leads, leads[1:]))
 
 
+def test_gain_ends_after_idle_rounds_in_a_row():
+    assert models.idle_end([5, 4, 4, 4, 3, 3, 3], 3) is None
+    assert models.idle_end([5, 4, 4, 4.5, 4, 3], 3) == 5
+
+
+def test_balanced_boosting_stops_without_gain(spark, monkeypatch):
+    """Labels made up at random can't be learned, so more rounds only fit noise; small tables get all rounds."""
+    from dataclasses import replace
+
+    noise = (F.xxhash64("orgnr", "year") % 5 == 0).cast("int")
+    train, _ = models.split(_planted(spark, 100).withColumn(models.LABEL, noise))
+    settings = replace(models.BALANCED_BOOSTED, rounds=64, learning_rate=0.3, patience=2)
+    monkeypatch.setattr(models, "EARLY_STOP_ROWS", 500)
+    assert models.fit(train, settings).model.getNumTrees < 64
+    monkeypatch.setattr(models, "EARLY_STOP_ROWS", 600)
+    assert models.fit(train, replace(settings, rounds=8)).model.getNumTrees == 8
+
+
 def test_indicators_fit_on_train_only(spark):
     table = _planted(spark, 40)
     cats = {r.nace for r in training.nace_categories(table).collect()}
